@@ -51,3 +51,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
     return root
+
+
+def fresh_folder(spark: SparkSession, tag: str) -> str:
+    """A new, unused folder under the shared checkpoint root for a job's tables."""
+    import uuid
+
+    return f"{checkpoint_root(spark).rstrip('/')}/{tag}-{uuid.uuid4().hex[:12]}"
