@@ -528,3 +528,20 @@ def idempotent_reload_job(spark: SparkSession, root: str) -> DataFrame:
 
     checkpoint_root(spark)
     return idempotent_reload(spark, read_delivered(spark, root, "customers"), fresh_folder(spark, "reload"))
+
+
+def batch_missing_orders_job(spark: SparkSession, root: str) -> DataFrame:
+    """Up to five order ids per delivered line batch that no delivered order carries."""
+    return missing_orders(read_delivered(spark, root, "order_lines"), read_delivered(spark, root, "shop_orders"))
+
+
+BATCH_MISSING_ORDERS_SQL = """
+WITH missing AS (
+  SELECT DISTINCT l.batch_id, l.order_id FROM order_lines l
+  WHERE l.order_id IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = l.order_id)
+)
+SELECT batch_id, order_id FROM (
+  SELECT batch_id, order_id, row_number() OVER (PARTITION BY batch_id ORDER BY order_id) AS r FROM missing
+) WHERE r <= 5
+"""

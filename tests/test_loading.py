@@ -178,3 +178,12 @@ def test_idempotent_reload_equals_sequential(spark, folder, scratch_dir):
                                         os.path.join(scratch_dir, "reload")).collect()}
     expected = sequential_reload(pd.read_parquet(os.path.join(root, "customers.parquet")))
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", _folders())
+def test_missing_orders_match_reference(spark, folder):
+    from tests.helpers import assert_same_rows, duck_query
+
+    root = os.path.join(data_dir(), folder)
+    assert_same_rows(L.batch_missing_orders_job(spark, root).toPandas(),
+                     duck_query(root, L.BATCH_MISSING_ORDERS_SQL))
