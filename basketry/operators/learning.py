@@ -168,41 +168,56 @@ def surname_neighbour_pairs(customers: DataFrame) -> DataFrame:
             .distinct())
 
 
-def _id_profile(customers: DataFrame, profiles: DataFrame) -> DataFrame:
-    """One row per id: representative values of its records."""
+def _row_profiles(customers: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Distinct record shapes per id, with how many ids share the full name
+    and the surname (a rare name is stronger evidence than a common one)."""
     canon = canonical_labels(customers, profiles)
-    return canon.groupBy("customer_id").agg(
-        F.min("name").alias("name"), F.min("surname").alias("surname"),
-        F.min("email").alias("email"), F.min("mobile_phone_number").alias("phone"),
-        F.min(mixed_birth_date("date_of_birth")).alias("born"),
-        F.min("canonical_country").alias("country"), F.min("source_id").alias("source_id"))
-
-
-def pair_features(pairs: DataFrame, profile: DataFrame) -> DataFrame:
-    a = profile.select(*[F.col(c).alias(f"a_{c}") for c in profile.columns])
-    b = profile.select(*[F.col(c).alias(f"b_{c}") for c in profile.columns])
+    shapes = canon.select(
+        "customer_id", "name", "surname", "email", F.col("mobile_phone_number").alias("phone"),
+        mixed_birth_date("date_of_birth").alias("born"), F.col("canonical_country").alias("country"),
+        "source_id").distinct()
+    full = (shapes.where(F.col("name").isNotNull() & F.col("surname").isNotNull())
+            .groupBy("name", "surname").agg(F.count_distinct("customer_id").alias("name_ids")))
+    last = (shapes.where(F.col("surname").isNotNull())
+            .groupBy("surname").agg(F.count_distinct("customer_id").alias("surname_ids")))
+    return shapes.join(full, ["name", "surname"], "left").join(last, "surname", "left")
+
+
+def pair_features(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Features of each candidate pair, taken over the best-matching pair of
+    their records (an id may carry several records)."""
+    a = rows.select(*[F.col(c).alias(f"a_{c}") for c in rows.columns])
+    b = rows.select(*[F.col(c).alias(f"b_{c}") for c in rows.columns])
     j = pairs.join(a, pairs["id_a"] == a["a_customer_id"]).join(b, pairs["id_b"] == b["b_customer_id"])
 
     def same(col):
         return F.coalesce((F.col(f"a_{col}") == F.col(f"b_{col}")).cast("double"), F.lit(0.5))
 
     def dist(col):
-        return F.coalesce(F.levenshtein(F.col(f"a_{col}"), F.col(f"b_{col}")).cast("double"), F.lit(-1.0))
+        return F.coalesce(F.levenshtein(F.col(f"a_{col}"), F.col(f"b_{col}")).cast("double"), F.lit(99.0))
 
-    return j.select(
-        "id_a", "id_b",
-        F.col("by_email").cast("double").alias("by_email"),
-        F.col("by_phone").cast("double").alias("by_phone"),
-        F.col("by_name").cast("double").alias("by_name"),
+    per_rows = j.select(
+        "id_a", "id_b", "by_email", "by_phone", "by_name",
         dist("name").alias("name_dist"), dist("surname").alias("surname_dist"),
         same("born").alias("same_born"), same("country").alias("same_country"),
-        same("source_id").alias("same_channel"),
-        same("email").alias("same_email"), same("phone").alias("same_phone"),
-    )
+        same("source_id").alias("same_channel"), same("email").alias("same_email"),
+        same("phone").alias("same_phone"),
+        F.least(F.coalesce("a_name_ids", F.lit(0)), F.coalesce("b_name_ids", F.lit(0))).alias("name_ids"),
+        F.least(F.coalesce("a_surname_ids", F.lit(0)), F.coalesce("b_surname_ids", F.lit(0))).alias("surname_ids"))
+    return per_rows.groupBy("id_a", "id_b").agg(
+        F.max(F.col("by_email").cast("double")).alias("by_email"),
+        F.max(F.col("by_phone").cast("double")).alias("by_phone"),
+        F.max(F.col("by_name").cast("double")).alias("by_name"),
+        F.min("name_dist").alias("name_dist"), F.min("surname_dist").alias("surname_dist"),
+        F.max("same_born").alias("same_born"), F.max("same_country").alias("same_country"),
+        F.min("same_channel").alias("same_channel"), F.max("same_email").alias("same_email"),
+        F.max("same_phone").alias("same_phone"),
+        F.min("name_ids").cast("double").alias("name_ids"),
+        F.min("surname_ids").cast("double").alias("surname_ids"))
 
 
 MATCH_FEATURES = ["by_email", "by_phone", "by_name", "name_dist", "surname_dist", "same_born",
-                  "same_country", "same_channel", "same_email", "same_phone"]
+                  "same_country", "same_channel", "same_email", "same_phone", "name_ids", "surname_ids"]
 
 
 def held_out(col, share_in_five: int = 1):
@@ -239,11 +254,11 @@ def learn_duplicate_matcher(customers: DataFrame, truth: DataFrame, profiles: Da
                 .fillna({"label": 0.0})
                 .withColumn("hold", held_out(F.coalesce("origin_a", "id_a")) | held_out(F.coalesce("origin_b", "id_b"))))
     features = pair_features(labelled.select("id_a", "id_b", "by_email", "by_phone", "by_name"),
-                             _id_profile(customers, profiles))
+                             _row_profiles(customers, profiles))
     data = features.join(labelled.select("id_a", "id_b", "label", "hold"), ["id_a", "id_b"]).checkpoint()
     model = Pipeline(stages=[
         VectorAssembler(inputCols=MATCH_FEATURES, outputCol="features"),
-        GBTClassifier(featuresCol="features", labelCol="label", maxIter=40, maxDepth=5, seed=seed),
+        GBTClassifier(featuresCol="features", labelCol="label", maxIter=30, maxDepth=3, seed=seed),
     ]).fit(data.where(~F.col("hold")))
     scored = model.transform(data.where(F.col("hold")))
     return scored.select("id_a", "id_b", vector_to_array("probability")[1].alias("score"))

@@ -105,7 +105,7 @@ def stream_drop_resent_customers(spark: SparkSession, customers_landing: str, wo
 
 
 def stream_line_load_with_late_orders(spark: SparkSession, orders_landing: str, lines_landing: str,
-                                      work: str, files_per_trigger: int = 8) -> tuple[DataFrame, DataFrame]:
+                                      work: str, files_per_trigger: int = 1000) -> tuple[DataFrame, DataFrame]:
     """Enrich streaming lines with their order's customer and date.
 
     A line whose order has not arrived stays in the join state and is
@@ -153,7 +153,7 @@ def monthly_from_partials(partials: DataFrame) -> DataFrame:
 
 
 def stream_monthly_sales(spark: SparkSession, orders_landing: str, lines_landing: str, work: str,
-                         files_per_trigger: int = 8) -> DataFrame:
+                         files_per_trigger: int = 1000) -> DataFrame:
     """Monthly line counts and revenue kept current as orders and lines land.
 
     Each joined (order row, line) pair is produced once by the stream-stream
@@ -198,7 +198,7 @@ def country_report_from_partials(partials: DataFrame) -> DataFrame:
 
 
 def stream_country_order_value(spark: SparkSession, customers_landing: str, orders_landing: str,
-                               lines_landing: str, work: str, files_per_trigger: int = 8) -> DataFrame:
+                               lines_landing: str, work: str, files_per_trigger: int = 1000) -> DataFrame:
     """The country order-value report kept current as all three tables stream in.
 
     Lines join orders on order_id and orders join customers on customer_id,
