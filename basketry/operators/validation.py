@@ -435,3 +435,24 @@ def normalize_mixed_dates_job(spark: SparkSession, root: str) -> DataFrame:
 def open_table_job(spark: SparkSession, root: str) -> DataFrame:
     """The delivered customers file opened as the stored customers table."""
     return open_table(spark, f"{root.rstrip('/')}/customers.parquet", "customers")
+
+
+# ---------------------------------------------------------------------------
+# per-batch diagnostics
+
+
+def batch_customer_matches(batch: DataFrame, customers: DataFrame) -> DataFrame:
+    """matched_customers: stored customers whose id occurs in an order batch."""
+    ids = batch.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+    return (customers.select("customer_id").distinct().join(ids, "customer_id", "left_semi")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("matched_customers")))
+
+
+def batch_order_coverage(batch: DataFrame, orders: DataFrame) -> DataFrame:
+    """batch_orders and matched_orders: distinct order ids of a line batch,
+    and how many of them are stored."""
+    ids = batch.select("order_id").where(F.col("order_id").isNotNull()).distinct()
+    stored = orders.select("order_id").distinct().withColumn("stored", F.lit(1))
+    return (ids.join(stored, "order_id", "left")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("batch_orders"),
+                 F.count("stored").cast("bigint").alias("matched_orders")))

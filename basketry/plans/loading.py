@@ -545,3 +545,42 @@ SELECT batch_id, order_id FROM (
   SELECT batch_id, order_id, row_number() OVER (PARTITION BY batch_id ORDER BY order_id) AS r FROM missing
 ) WHERE r <= 5
 """
+
+
+# ---------------------------------------------------------------------------
+# single appends
+
+
+def _next_batch(spark: SparkSession, store: str, table: str) -> int:
+    last = read_log(spark, store, table).agg(F.max("batch_id")).first()[0]
+    return 0 if last is None else int(last) + 1
+
+
+def append_customers(spark: SparkSession, store: str, batch: DataFrame) -> DataFrame:
+    """Append one batch of customer rows (the 8 customer columns); an empty
+    batch is a no-op and a batch breaking a rule is rejected whole.  Returns
+    the stored customers table."""
+    rows = batch.select(*CUSTOMERS.fieldNames()).withColumn("batch_id", F.lit(_next_batch(spark, store, "customers")))
+    if rows.limit(1).count() > 0:
+        load_customer_batches(spark, rows, store)
+    return read_stored(spark, store, "customers")
+
+
+def append_orders(spark: SparkSession, store: str, batch: DataFrame) -> DataFrame:
+    """Append one batch of orders (date as yyyy-MM-dd text); see ``load_order_batches``."""
+    rows = (batch.select("order_id", "customer_id", "source_id", F.col("date").cast("string").alias("date"))
+            .withColumn("batch_id", F.lit(_next_batch(spark, store, "orders"))))
+    if rows.limit(1).count() > 0:
+        load_order_batches(spark, rows, store)
+    return read_stored(spark, store, "orders")
+
+
+def append_transactions(spark: SparkSession, store: str, batch: DataFrame) -> DataFrame:
+    """Append one batch of order lines; ids continue the stored sequence in
+    the order of ``line_no`` (row position in the batch)."""
+    rows = (batch.select("order_id", "product", "quantity", F.col("unit_price").cast("double"),
+                         F.col("total_amount").cast("double"), "line_no")
+            .withColumn("batch_id", F.lit(_next_batch(spark, store, "transactions"))))
+    if rows.limit(1).count() > 0:
+        load_line_batches(spark, rows, store)
+    return read_stored(spark, store, "transactions")

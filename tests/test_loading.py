@@ -187,3 +187,29 @@ def test_missing_orders_match_reference(spark, folder):
     root = os.path.join(data_dir(), folder)
     assert_same_rows(L.batch_missing_orders_job(spark, root).toPandas(),
                      duck_query(root, L.BATCH_MISSING_ORDERS_SQL))
+
+
+def test_single_appends_continue_the_sequence(spark, sf001, scratch_dir):
+    from basketry.operators.validation import batch_customer_matches, batch_order_coverage
+
+    store = os.path.join(scratch_dir, "store")
+    c = read_delivered(spark, sf001, "customers").where("batch_id = 0").drop("batch_id")
+    o = read_delivered(spark, sf001, "shop_orders")
+    t = read_delivered(spark, sf001, "order_lines")
+    stored_c = L.append_customers(spark, store, c)
+    assert stored_c.count() == c.count()
+    assert L.append_customers(spark, store, c).count() == c.count()          # repeated ids: rejected
+    assert L.append_customers(spark, store, c.where("1 = 0")).count() == c.count()  # empty: no-op
+    mine = o.join(stored_c.select("customer_id"), "customer_id", "left_semi").dropDuplicates(["order_id"])
+    orders = L.append_orders(spark, store, mine.drop("batch_id"))
+    assert orders.count() == mine.count()
+    assert batch_customer_matches(mine, stored_c).first()[0] == mine.select("customer_id").distinct().count()
+    lines = t.join(orders.select("order_id"), "order_id", "left_semi")
+    first = lines.where("batch_id = 0").drop("batch_id")
+    second = lines.where("batch_id = 1").drop("batch_id")
+    L.append_transactions(spark, store, first)
+    stored = L.append_transactions(spark, store, second)
+    ids = sorted(r[0] for r in stored.select("transaction_id").collect())
+    assert ids == list(range(1, first.count() + second.count() + 1))
+    cover = batch_order_coverage(t.where("batch_id = 2"), orders).first()
+    assert cover.matched_orders <= cover.batch_orders
