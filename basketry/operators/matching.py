@@ -176,31 +176,40 @@ GROUP BY a.customer_id, b.customer_id
 
 
 def connected_ids(spark: SparkSession, edges: DataFrame, nodes: DataFrame,
-                  max_rounds: int = 200) -> DataFrame:
+                  max_rounds: int = 200, checkpoint_every: int = 4) -> DataFrame:
     """Connected components of a bipartite graph of ids and key values.
 
     ``edges`` holds (customer_id, key); ``nodes`` the ids.  Each round sends
     every id's label (the smallest id seen) to its keys and back, keeping the
-    minimum, until no label changes.  Labels are written to the checkpoint
-    folder each round, so lineage stays one round deep and a lost executor
-    recomputes at most one round.  Returns (customer_id, cluster_id).
+    minimum, and lets each id take its label's label (pointer jumping), until
+    no label changes.  Each round's labels are cached (memory
+    and disk) and every ``checkpoint_every`` rounds written to the checkpoint
+    folder, so lineage stays a few rounds deep and a lost executor
+    recomputes at most that many rounds.  Returns (customer_id, cluster_id).
     """
     checkpoint_root(spark)
     labels = nodes.select("customer_id", F.col("customer_id").alias("label")).checkpoint()
     edges = edges.checkpoint()
-    for _ in range(max_rounds):
+    previous = None
+    for round_no in range(1, max_rounds + 1):
         key_label = (edges.join(labels, "customer_id")
                      .groupBy("key").agg(F.min("label").alias("key_label")))
         offered = (edges.join(key_label, "key")
                    .groupBy("customer_id").agg(F.min("key_label").alias("offered")))
-        updated = (
-            labels.join(offered, "customer_id", "left")
-            .select("customer_id",
-                    F.least("label", F.coalesce("offered", "label")).alias("label"),
-                    (F.col("offered") < F.col("label")).alias("moved"))
-            .checkpoint()
-        )
+        stepped = (labels.join(offered, "customer_id", "left")
+                   .select("customer_id", F.col("label").alias("old"),
+                           F.least("label", F.coalesce("offered", "label")).alias("label")))
+        # Pointer jumping: an id also takes the label of its label, which
+        # halves long chains each round.
+        jump = labels.select(F.col("customer_id").alias("label"), F.col("label").alias("jumped"))
+        updated = (stepped.join(jump, "label", "left")
+                   .select("customer_id", F.least("label", F.coalesce("jumped", "label")).alias("label"), "old")
+                   .withColumn("moved", F.col("label") < F.col("old")).drop("old"))
+        updated = updated.checkpoint() if round_no % checkpoint_every == 0 else updated.cache()
         moved = updated.where("moved").limit(1).count()
+        if previous is not None:
+            previous.unpersist()
+        previous = updated
         labels = updated.select("customer_id", "label")
         if moved == 0:
             return labels.withColumnRenamed("label", "cluster_id")
