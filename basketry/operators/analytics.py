@@ -243,7 +243,10 @@ def country_summary(customers: DataFrame, orders: DataFrame, lines: DataFrame) -
              F.sum("amount").alias("amount"))
     )
     labelled = _customers_per_label(customers)
-    joined = labelled.join(order_side, "customer_id", "left")
+    # Customers without orders only count as customers (per_label below), so
+    # the order side joins inner: AQE may then split a hot customer's orders
+    # on either side of the join.
+    joined = labelled.join(order_side, "customer_id")
     per_label_order = (
         joined.where(F.col("order_id").isNotNull())
         .groupBy("country", "order_id")
