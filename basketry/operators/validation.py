@@ -337,6 +337,16 @@ def _classify(df: DataFrame, checks: list[tuple[str, Column]], key: list[str], c
     return reduce(lambda a, b: a.unionByName(b), out)
 
 
+def _part(spark: SparkSession, path: str, outcome: str) -> DataFrame:
+    """One side of a written split (empty when no row landed there)."""
+    from basketry.sources.raw import stored_bytes
+
+    folder = f"{path}/outcome={outcome}"
+    if stored_bytes(spark, folder) == 0:
+        return spark.read.parquet(path).where(F.lit(False)).drop("outcome")
+    return spark.read.parquet(folder)
+
+
 def quarantine_invalid_rows(customers: DataFrame, orders: DataFrame, lines: DataFrame,
                             out: str) -> DataFrame:
     """Split each table into valid rows and quarantined rows with a reason.
@@ -346,9 +356,10 @@ def quarantine_invalid_rows(customers: DataFrame, orders: DataFrame, lines: Data
     missing_parent (customer not among valid customers); lines --
     null_required, bad_price, conflicting_key (same batch and position,
     other contents), missing_parent (order not among valid orders).  Exact
-    repeats keep one valid copy; the others are 'resent'.  Valid rows are
-    written to ``out/<table>/valid`` and the rest with their reason to
-    ``out/<table>/quarantine``; every input row lands in exactly one.
+    repeats keep one valid copy; the others are 'resent'.  Each table is
+    written once, partitioned into ``out/<table>/outcome=valid`` and
+    ``out/<table>/outcome=quarantine`` (rows keep their reason); every input
+    row lands in exactly one.
     """
     spark = customers.sparkSession
     results = {}
@@ -359,14 +370,14 @@ def quarantine_invalid_rows(customers: DataFrame, orders: DataFrame, lines: Data
         ["customer_id"], CUSTOMER_COLUMNS)
     results["customers"] = c
     c_path = _write_split(c, f"{out}/customers")
-    valid_customers = spark.read.parquet(f"{c_path}/valid").select("customer_id").distinct()
+    valid_customers = _part(spark, c_path, "valid").select("customer_id").distinct()
     o = _classify(
         orders,
         [("null_required", _null_any(["order_id", "customer_id", "source_id", "date"])),
          ("bad_date", strict_iso_date("date").isNull())],
         ["order_id"], ORDER_COLUMNS, ("customer_id", valid_customers))
     o_path = _write_split(o, f"{out}/shop_orders")
-    valid_orders = spark.read.parquet(f"{o_path}/valid").select("order_id").distinct()
+    valid_orders = _part(spark, o_path, "valid").select("order_id").distinct()
     bound = F.lit(DECIMAL_10_2_MAX)
     t = _classify(
         lines,
@@ -376,17 +387,18 @@ def quarantine_invalid_rows(customers: DataFrame, orders: DataFrame, lines: Data
     t_path = _write_split(t, f"{out}/order_lines")
     parts = []
     for name, path in (("customers", c_path), ("shop_orders", o_path), ("order_lines", t_path)):
-        valid = spark.read.parquet(f"{path}/valid").groupBy(F.lit("valid").alias("reason")).count()
-        bad = spark.read.parquet(f"{path}/quarantine").groupBy("reason").count()
-        parts.append(valid.unionByName(bad).select(F.lit(name).alias("table_name"), "reason",
-                                                   F.col("count").cast("bigint").alias("rows")))
+        counts = spark.read.parquet(path).groupBy("reason").count()
+        parts.append(counts.select(F.lit(name).alias("table_name"), "reason",
+                                   F.col("count").cast("bigint").alias("rows")))
     return reduce(DataFrame.unionByName, parts)
 
 
 def _write_split(classified: DataFrame, path: str) -> str:
-    rows = _expand(classified)
-    rows.where(F.col("reason") == "valid").drop("reason").write.mode("errorifexists").parquet(f"{path}/valid")
-    rows.where(F.col("reason") != "valid").write.mode("errorifexists").parquet(f"{path}/quarantine")
+    """Write every row once, under ``path/outcome=valid`` or
+    ``path/outcome=quarantine`` (with its reason), in one job."""
+    rows = _expand(classified).withColumn(
+        "outcome", F.when(F.col("reason") == "valid", "valid").otherwise("quarantine"))
+    rows.write.mode("errorifexists").partitionBy("outcome").parquet(path)
     return path
 
 
