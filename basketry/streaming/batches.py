@@ -80,19 +80,42 @@ def _read_partials(spark: SparkSession, path: str, schema: T.StructType) -> Data
 # stream_drop_resent_customers
 
 
-def stream_drop_resent_customers(spark: SparkSession, customers_landing: str, work: str) -> DataFrame:
+FIRST_ARRIVAL = T.StructType(list(CUSTOMERS.fields[:8]) + [T.StructField("first_batch_id", T.IntegerType())])
+SEEN = T.StructType([T.StructField("seen", T.BooleanType())])
+
+
+def _first_arrival(key, frames, state):
+    """Emit a record the first time it arrives, with the smallest batch_id
+    of that micro-batch; remember it so later arrivals emit nothing."""
+    import pandas as pd
+
+    if state.exists:
+        return
+    first = min(int(frame["batch_id"].min()) for frame in frames)
+    state.update((True,))
+    row = {name: [value] for name, value in zip(CUSTOMER_COLUMNS, key)}
+    row["first_batch_id"] = [first]
+    yield pd.DataFrame(row)
+
+
+def stream_drop_resent_customers(spark: SparkSession, customers_landing: str, work: str,
+                                 files_per_trigger: int = 1000) -> DataFrame:
     """Pass each distinct customer record (8 columns, NULLs equal) once.
 
-    Batches land in ascending order and are read one file at a time, so the
-    first arrival of a record carries its smallest batch_id.  The set of seen
-    records is the deduplication state, checkpointed with the query.
+    Rows are grouped by the record; the first micro-batch that carries a
+    record emits it once with the smallest batch_id among its copies there,
+    and the record is kept in the state store so that later copies emit
+    nothing.  Batches land in ascending order, so the emitted batch is the
+    record's first.  A micro-batch may hold any number of files.
     Returns the records emitted so far with ``first_batch_id``.
     """
     use_disk_state(spark)
-    stream = batch_stream(spark, customers_landing, CUSTOMERS, files_per_trigger=1)
-    query = (stream.dropDuplicates(CUSTOMER_COLUMNS)
-             .withColumnRenamed("batch_id", "first_batch_id")
-             .writeStream.format("parquet")
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    stream = batch_stream(spark, customers_landing, CUSTOMERS, files_per_trigger)
+    firsts = stream.groupBy(*CUSTOMER_COLUMNS).applyInPandasWithState(
+        _first_arrival, FIRST_ARRIVAL, SEEN, "append", GroupStateTimeout.NoTimeout)
+    query = (firsts.writeStream.format("parquet")
              .option("path", f"{work}/records")
              .option("checkpointLocation", f"{work}/checkpoint")
              .trigger(availableNow=True).start())
