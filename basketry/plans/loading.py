@@ -159,13 +159,12 @@ def _pending(spark: SparkSession, store: str, table: str, delivered: DataFrame,
              stop_after: int | None) -> tuple[DataFrame, int, int]:
     """Delivered rows of batches not yet committed, the stored total and the
     next transaction id."""
-    log = read_log(spark, store, table)
-    summary = log.agg(F.max("batch_id").alias("last"), F.max("stored_total").alias("total")).first()
-    done = [r.batch_id for r in log.select("batch_id").collect()]
+    committed = read_log(spark, store, table).select("batch_id", "stored_total").collect()
+    done = [r.batch_id for r in committed]
     pending = delivered.where(~F.col("batch_id").isin(done)) if done else delivered
     if stop_after is not None:
         pending = pending.where(F.col("batch_id") <= stop_after)
-    total = summary.total or 0
+    total = max((r.stored_total for r in committed), default=0)
     return pending, total, total + 1
 
 
