@@ -84,20 +84,6 @@ FIRST_ARRIVAL = T.StructType(list(CUSTOMERS.fields[:8]) + [T.StructField("first_
 SEEN = T.StructType([T.StructField("seen", T.BooleanType())])
 
 
-def _first_arrival(key, frames, state):
-    """Emit a record the first time it arrives, with the smallest batch_id
-    of that micro-batch; remember it so later arrivals emit nothing."""
-    import pandas as pd
-
-    if state.exists:
-        return
-    first = min(int(frame["batch_id"].min()) for frame in frames)
-    state.update((True,))
-    row = {name: [value] for name, value in zip(CUSTOMER_COLUMNS, key)}
-    row["first_batch_id"] = [first]
-    yield pd.DataFrame(row)
-
-
 def stream_drop_resent_customers(spark: SparkSession, customers_landing: str, work: str,
                                  files_per_trigger: int = 1000) -> DataFrame:
     """Pass each distinct customer record (8 columns, NULLs equal) once.
@@ -112,9 +98,23 @@ def stream_drop_resent_customers(spark: SparkSession, customers_landing: str, wo
     use_disk_state(spark)
     from pyspark.sql.streaming.state import GroupStateTimeout
 
+    columns = list(CUSTOMER_COLUMNS)
+
+    # Defined here so that it is shipped to the Python workers by value.
+    def first_arrival(key, frames, state):
+        import pandas as pd
+
+        if state.exists:
+            return
+        first = min(int(frame["batch_id"].min()) for frame in frames)
+        state.update((True,))
+        row = {name: [value] for name, value in zip(columns, key)}
+        row["first_batch_id"] = [first]
+        yield pd.DataFrame(row)
+
     stream = batch_stream(spark, customers_landing, CUSTOMERS, files_per_trigger)
     firsts = stream.groupBy(*CUSTOMER_COLUMNS).applyInPandasWithState(
-        _first_arrival, FIRST_ARRIVAL, SEEN, "append", GroupStateTimeout.NoTimeout)
+        first_arrival, FIRST_ARRIVAL, SEEN, "append", GroupStateTimeout.NoTimeout)
     query = (firsts.writeStream.format("parquet")
              .option("path", f"{work}/records")
              .option("checkpointLocation", f"{work}/checkpoint")
