@@ -190,10 +190,27 @@ def forced_typo_expr(col: str, seed: int, key: str, tag: str | None = None) -> C
     return F.when(tried != text, tried).otherwise(doubled)
 
 
+def with_forced_typo(df: DataFrame, col: str, seed: int, key: str, tag: str | None = None,
+                     apply: Column | None = None) -> DataFrame:
+    """``forced_typo_expr`` with the edit attempt held in a column first, so
+    the attempt is computed once rather than once for the test and once for
+    the result.  ``apply`` limits the edit to rows where it is true."""
+    t = tag or f"force:{col}"
+    text = F.col(col)
+    n = F.length(text)
+    at = below(F.greatest(n, F.lit(1)), seed, f"{t}:double", key) + 1
+    doubled = F.concat(F.substring(text, F.lit(1), at), F.substring(text, at, n))
+    edited = F.when(F.col("_tried") != text, F.col("_tried")).otherwise(doubled)
+    if apply is not None:
+        edited = F.when(apply, edited).otherwise(text)
+    return (df.withColumn("_tried", _typo_attempt(text, seed, t, F.col(key)))
+            .withColumn(col, edited).drop("_tried"))
+
+
 def force_typos(df: DataFrame, col: str, seed: int, key: str = "customer_id") -> DataFrame:
     """Plant exactly one typo in every non-NULL value so that it changes;
     when the drawn edit leaves the text unchanged, a character is doubled."""
-    return df.withColumn(col, forced_typo_expr(col, seed, key))
+    return with_forced_typo(df, col, seed, key)
 
 
 # ---------------------------------------------------------------------------
@@ -392,11 +409,8 @@ def duplicate_by_name(customers: DataFrame, domains: DataFrame, profiles: DataFr
     key = "customer_id"
     typo = chance(0.5, seed, "dup:typo", key)
     in_name = below(2, seed, "dup:typo-field", key) == 0
-    edited = (with_ids
-              .withColumn("name", F.when(typo & in_name, forced_typo_expr("name", seed, key, "dup:name"))
-                          .otherwise(F.col("name")))
-              .withColumn("surname", F.when(typo & ~in_name, forced_typo_expr("surname", seed, key, "dup:surname"))
-                          .otherwise(F.col("surname"))))
+    edited = with_forced_typo(with_forced_typo(with_ids, "name", seed, key, "dup:name", typo & in_name),
+                              "surname", seed, key, "dup:surname", typo & ~in_name)
     rows = _small(domains)
     host = weighted_choice([r.domain for r in rows], [r.weight for r in rows], uniform(seed, "dup:domain", key))
     new_email = F.concat(email_local_part(seed, key, tag="dup:email"), F.lit("@"), host)
