@@ -47,11 +47,11 @@ class PieceEncoder:
             if len(self.known) < self.remember:
                 self.known.update(encoded)
             else:
-                ids = _Both(self.known, encoded)
+                ids = Layered(self.known, encoded)
         return [b"".join(map(ids.__getitem__, s)) for s in split]
 
 
-class _Both(dict):
+class Layered(dict):
     """A batch's own pieces, with the remembered ones behind them."""
 
     def __init__(self, known: dict[str, bytes], own: dict[str, bytes]):
