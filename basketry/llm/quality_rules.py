@@ -76,7 +76,7 @@ def _repeated_words(words: Column, window: int) -> Column:
 
 
 def measured(docs: DataFrame) -> DataFrame:
-    """One row per document: doc_id and ``m``, a struct of counts.
+    """One row per document: doc_id, a struct ``m`` of counts, and two more.
 
     The whole text is measured in one projection of built-in functions.  A
     null text has no words.
@@ -132,6 +132,14 @@ def apply_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, min_words: int
             .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0)))
 
 
+def keep_passing(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all columns, that the rules keep."""
+    # The whole row travels in the place of its id, so no column name can clash.
+    whole = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    judged = apply_rules(whole.select(F.col("row").alias("doc_id"), F.col("row.text").alias("text")))
+    return judged.where("kept").select("doc_id.*")
+
+
 def document_quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Counts and verdict for every document."""
     return apply_rules(table(spark, sf_dir, "documents")).select(
