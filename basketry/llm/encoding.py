@@ -31,19 +31,31 @@ class PieceEncoder:
         self.keeps_space = bool(self.tokenizer.encode(" ", add_special_tokens=False).ids)
         self.remember = remember
         self.known: dict[str, bytes] = {}
+        self.stops = {c: np.array(self.tokenizer.encode(c, add_special_tokens=False).ids, "<u4").tobytes() for c in ".,"}
 
     def pieces(self, text: str) -> list[str]:
         if self.keeps_space or ODD_CONTROLS.search(text):
             return PIECE.findall(text)
         return text.split()
 
+    def composed(self, pieces: set[str]) -> dict[str, bytes]:
+        """Ids of pieces that are a known one and a final full stop or comma.
+        Tokenizers always cut between a letter and such a sign."""
+        out = {}
+        for piece in pieces:
+            if piece[-1] in self.stops and piece[-2:-1].isalpha() and (base := self.known.get(piece[:-1])):
+                out[piece] = base + self.stops[piece[-1]]
+        return out
+
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [self.pieces(t) for t in texts]
-        new = list(set().union(*split).difference(self.known))
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        new = set().union(*split).difference(self.known)
         ids = self.known
         if new:
-            encoded = {piece: np.array(e.ids, "<u4").tobytes() for piece, e in zip(new, found)}
+            encoded = self.composed(new)
+            rest = list(new.difference(encoded))
+            found = self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)
+            encoded |= {piece: np.array(e.ids, "<u4").tobytes() for piece, e in zip(rest, found)}
             if len(self.known) < self.remember:
                 self.known.update(encoded)
             else:
