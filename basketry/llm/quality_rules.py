@@ -12,6 +12,7 @@ from basketry.llm.common import table
 
 BLANK = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
+MARKS = "[!?~^_=+{}]"
 
 # Common function words of English, German, French and Spanish.
 STOP_WORDS = (
@@ -75,13 +76,8 @@ def _repeated_words(words: Column, window: int) -> Column:
         _let(F.transform(F.sequence(F.lit(0), F.size(words) - window), hashed), count))
 
 
-def measured(docs: DataFrame) -> DataFrame:
-    """One row per document: doc_id, a struct ``m`` of counts, and two more.
-
-    The whole text is measured in one projection of built-in functions.  A
-    null text has no words.
-    """
-    text = F.coalesce(F.col("text"), F.lit(""))
+def _counts(text: Column) -> Column:
+    """Counts over a whole text, as a struct."""
     stop = sorted({form for w in STOP_WORDS.split() for form in (w, w.capitalize())})
 
     def per_text(parts: Column) -> Column:
@@ -89,6 +85,8 @@ def measured(docs: DataFrame) -> DataFrame:
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
             F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
+            (F.length(text) - F.length(F.regexp_replace(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
+            (F.length(text) - F.length(F.regexp_replace(text, MARKS, ""))).cast("long").alias("n_marks"),
             F.size(lines).cast("long").alias("n_lines"),
             (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
             _repeated_words(words, 8).cast("long").alias("n_repeat_words"),
@@ -97,51 +95,51 @@ def measured(docs: DataFrame) -> DataFrame:
     parts = F.struct(
         F.array_remove(F.split(text, BLANK), "").alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("lines"))
-    return docs.select(
-        "doc_id", _let(parts, per_text).alias("m"),
-        (F.length(text) - F.length(F.regexp_replace(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
-        (F.length(text) - F.length(F.regexp_replace(text, "[!?~^_=+{}]", ""))).cast("long").alias("n_marks"))
+    return _let(parts, per_text)
 
 
-def apply_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, min_words: int = 20,
-                max_repeat_percent: int = 30) -> DataFrame:
-    """Judge documents (doc_id, text) by counts over their whole texts.
+def verdict(text: Column, rules: tuple[Rule, ...] = RULES, min_words: int = 20,
+            max_repeat_percent: int = 30) -> Column:
+    """Judge a text by counts over all of it, in one expression.
 
-    ``base_failed`` marks texts under ``min_words`` words or with more than
-    ``max_repeat_percent`` percent of their words in repeated 8-word windows.
-    ``kept`` is true for the others if they pass every rule; ``failed_rules``
-    names the rules they break.  Null and empty texts fail the base.
-    Repeated rows are judged alike; other columns are ignored.
+    The struct holds the counts and ``base_failed``, which marks texts under
+    ``min_words`` words or with more than ``max_repeat_percent`` percent of
+    their words in repeated 8-word windows.  ``kept`` is true for the others
+    if they pass every rule; ``failed_rules`` names the rules they break.
+    Null and empty texts fail the base.
     """
-    words = F.greatest(F.col("n_words"), F.lit(1))
-    metrics = {
-        "mean_word_chars": F.col("word_chars") / words,
-        "symbols_per_word": F.col("n_symbols") / words,
-        "marks_per_word": F.col("n_marks") / words,
-        "stop_word_share": F.col("n_stop_words") / words,
-        "dup_line_share": F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)),
-    }
-    failed = F.array_compact(F.array(*[
-        F.when((F.col("n_words") >= r.from_words) & ~metrics[r.metric].between(r.low, r.high), F.lit(r.metric))
-        for r in rules]))
-    base_failed = ((F.col("n_words") < min_words)
-                   | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")))
-    return (measured(docs)
-            .select("doc_id", "m.*", "n_symbols", "n_marks")
-            .withColumns({"base_failed": base_failed, "failed_rules": failed})
-            .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0)))
-
-
-def keep_passing(docs: DataFrame) -> DataFrame:
+    def judged(m: Column) -> Column:
+        words = F.greatest(m["n_words"], F.lit(1))
+        metrics = {
+            "mean_word_chars": m["word_chars"] / words,
+            "symbols_per_word": m["n_symbols"] / words,
+            "marks_per_word": m["n_marks"] / words,
+            "stop_word_share": m["n_stop_words"] / words,
+            "dup_line_share": m["n_dup_lines"] / F.greatest(m["n_lines"], F.lit(1)),
+        }
+        failed = F.array_compact(F.array(*[
+            F.when((m["n_words"] >= r.from_words) & ~metrics[r.metric].between(r.low, r.high), F.lit(r.metric))
+            for r in rules]))
+        base_failed = ((m["n_words"] < min_words)
+                       | (100 * m["n_repeat_words"] > max_repeat_percent * m["n_words"]))
+        names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+        return F.struct(*[m[n].alias(n) for n in names], base_failed.alias("base_failed"),
+                        (~base_failed & (F.size(failed) == 0)).alias("kept"), failed.alias("failed_rules"))
+
+    return _let(_counts(F.coalesce(text, F.lit(""))), judged)
+
+
+def apply_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """Counts and verdict for documents (doc_id, text).  Repeated rows are
+    judged alike; other columns are ignored."""
+    return docs.select("doc_id", verdict(F.col("text"), rules).alias("verdict")).select("doc_id", "verdict.*")
+
+
+def keep_passing(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The rows of ``docs``, with all columns, that the rules keep."""
-    # The whole row travels in the place of its id, so no column name can clash.
-    whole = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
-    judged = apply_rules(whole.select(F.col("row").alias("doc_id"), F.col("row.text").alias("text")))
-    return judged.where("kept").select("doc_id.*")
+    return docs.where(verdict(F.col("text"), rules)["kept"])
 
 
 def document_quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Counts and verdict for every document."""
-    return apply_rules(table(spark, sf_dir, "documents")).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        "base_failed", "kept", "failed_rules")
+    return apply_rules(table(spark, sf_dir, "documents"))
