@@ -39,9 +39,11 @@ def load_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, D
 
 
 def lines_per_order(lines: DataFrame) -> DataFrame:
-    """order_id -> n_lines (rows), amount (sum of total_amount)."""
+    """order_id -> n_lines (rows), amount (sum of total_amount) and n_amounts
+    (rows with an amount: a mean leaves the others out)."""
     return lines.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
+        F.count("total_amount").alias("n_amounts"),
         F.sum("total_amount").alias("amount"),
     )
 
@@ -122,11 +124,11 @@ def customer_purchase_stats(customers: DataFrame, orders: DataFrame, lines: Data
         orders.select("order_id", "customer_id", strict_iso_date("date").alias("day"))
         .join(per_order, "order_id")
         .groupBy("customer_id", "order_id")
-        .agg(F.sum("n_lines").alias("n_lines"), F.sum("amount").alias("amount"),
+        .agg(F.sum("n_lines").alias("n_lines"), F.sum("amount").alias("amount"), F.sum("n_amounts").alias("n_amounts"),
              F.max("day").alias("day"))
     )
     per_customer = per_pair.groupBy("customer_id").agg(
-        F.sum("amount").alias("amount"),
+        F.sum("amount").alias("amount"), F.sum("n_amounts").alias("n_amounts"),
         F.max("day").alias("last_transaction_date"),
         F.count(F.lit(1)).alias("order_count"),
         F.sum("n_lines").alias("transaction_count"),
@@ -135,7 +137,7 @@ def customer_purchase_stats(customers: DataFrame, orders: DataFrame, lines: Data
         customers.select(*CUSTOMER_COLUMNS)
         .join(per_customer, "customer_id", "left")
         .select(*CUSTOMER_COLUMNS,
-                F.coalesce(ratio(F.col("amount"), F.col("transaction_count")), F.lit(0.0))
+                F.coalesce(ratio(F.col("amount"), F.col("n_amounts")), F.lit(0.0))
                 .alias("avg_transaction_amount"),
                 "last_transaction_date",
                 F.col("order_count").cast("bigint").alias("order_count"),
@@ -181,12 +183,12 @@ def customer_order_stats(customers: DataFrame, orders: DataFrame, lines: DataFra
         .join(per_order, "order_id", "left")
         .groupBy("customer_id", "order_id")
         .agg(F.sum(F.coalesce("n_lines", F.lit(0))).alias("n_lines"),
-             F.sum("amount").alias("amount"), F.max("day").alias("day"))
+             F.sum("amount").alias("amount"), F.sum("n_amounts").alias("n_amounts"), F.max("day").alias("day"))
     )
     per_customer = order_rows.groupBy("customer_id").agg(
         F.count("order_id").alias("order_count"),
         F.sum("n_lines").alias("n_lines"),
-        F.sum("amount").alias("amount"),
+        F.sum("amount").alias("amount"), F.sum("n_amounts").alias("n_amounts"),
         F.max("day").alias("last_order_date"),
     )
     groups = customers.groupBy(*CUSTOMER_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
@@ -196,7 +198,7 @@ def customer_order_stats(customers: DataFrame, orders: DataFrame, lines: DataFra
                 F.coalesce("order_count", F.lit(0)).cast("bigint").alias("order_count"),
                 (F.coalesce("n_lines", F.lit(0)) * F.col("copies")).cast("bigint")
                 .alias("transaction_count"),
-                F.coalesce(ratio(F.col("amount"), F.col("n_lines")), F.lit(0.0))
+                F.coalesce(ratio(F.col("amount"), F.col("n_amounts")), F.lit(0.0))
                 .alias("avg_transaction_amount"),
                 "last_order_date")
     )
@@ -240,7 +242,7 @@ def country_summary(customers: DataFrame, orders: DataFrame, lines: DataFrame) -
         .join(per_order, "order_id", "left")
         .groupBy("customer_id", "order_id")
         .agg(F.sum(F.coalesce("n_lines", F.lit(0))).alias("n_lines"),
-             F.sum("amount").alias("amount"))
+             F.sum("amount").alias("amount"), F.sum("n_amounts").alias("n_amounts"))
     )
     labelled = _customers_per_label(customers)
     # Customers without orders only count as customers (per_label below), so
@@ -251,11 +253,12 @@ def country_summary(customers: DataFrame, orders: DataFrame, lines: DataFrame) -
         joined.where(F.col("order_id").isNotNull())
         .groupBy("country", "order_id")
         .agg(F.sum(F.col("n_lines") * F.col("copies")).alias("n_lines"),
-             F.sum(F.col("amount") * F.col("copies")).alias("amount"))
+             F.sum(F.col("amount") * F.col("copies")).alias("amount"),
+             F.sum(F.col("n_amounts") * F.col("copies")).alias("n_amounts"))
         .groupBy("country")
         .agg(F.count(F.lit(1)).alias("total_orders"),
              F.sum("n_lines").alias("n_lines"),
-             F.sum("amount").alias("amount"))
+             F.sum("amount").alias("amount"), F.sum("n_amounts").alias("n_amounts"))
     )
     per_label = labelled.groupBy("country").agg(F.count(F.lit(1)).alias("total_customers"))
     return (
@@ -265,7 +268,7 @@ def country_summary(customers: DataFrame, orders: DataFrame, lines: DataFrame) -
             F.col("total_customers").cast("bigint"),
             F.coalesce("total_orders", F.lit(0)).cast("bigint").alias("total_orders"),
             F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("total_transaction_items"),
-            F.coalesce(ratio(F.col("amount"), F.col("n_lines")), F.lit(0.0)).alias("avg_item_amount"),
+            F.coalesce(ratio(F.col("amount"), F.col("n_amounts")), F.lit(0.0)).alias("avg_item_amount"),
             F.coalesce(ratio(F.col("amount"), F.col("total_orders")), F.lit(0.0)).alias("avg_order_amount"),
         )
         .orderBy(F.desc("total_customers"), F.desc("avg_order_amount"), F.asc("country"))
@@ -305,7 +308,8 @@ def channel_matrix(customers: DataFrame, orders: DataFrame, lines: DataFrame) ->
         order_side.join(cust_side, "customer_id")
         .select("customer_source", "order_source", "customer_id", "order_id",
                 (F.col("n_lines") * F.col("copies")).alias("n_lines"),
-                (F.col("amount") * F.col("copies")).alias("amount"))
+                (F.col("amount") * F.col("copies")).alias("amount"),
+                (F.col("n_amounts") * F.col("copies")).alias("n_amounts"))
     )
     cell = ["customer_source", "order_source"]
     totals = joined.groupBy(*cell).agg(
@@ -313,6 +317,7 @@ def channel_matrix(customers: DataFrame, orders: DataFrame, lines: DataFrame) ->
         F.countDistinct("order_id").alias("unique_orders"),
         F.sum("n_lines").alias("transaction_count"),
         F.sum("amount").alias("total_amount"),
+        F.sum("n_amounts").alias("n_amounts"),
     )
     return (
         totals.select(
@@ -321,7 +326,7 @@ def channel_matrix(customers: DataFrame, orders: DataFrame, lines: DataFrame) ->
             F.col("unique_orders").cast("bigint"),
             F.col("transaction_count").cast("bigint"),
             F.col("total_amount").cast("double"),
-            ratio(F.col("total_amount"), F.col("transaction_count")).alias("avg_transaction_amount"))
+            ratio(F.col("total_amount"), F.col("n_amounts")).alias("avg_transaction_amount"))
         .orderBy(F.asc_nulls_last("customer_source"), F.asc_nulls_last("order_source"))
     )
 
@@ -354,6 +359,7 @@ def country_receipts(customers: DataFrame, orders: DataFrame, lines: DataFrame)
     """
     per_order = lines.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
+        F.count("total_amount").alias("n_amounts"),
         F.sum("total_amount").alias("amount"),
         F.count_distinct("batch_id", "line_no").alias("distinct_lines"),
     )
@@ -361,19 +367,20 @@ def country_receipts(customers: DataFrame, orders: DataFrame, lines: DataFrame)
         orders.select("order_id", "customer_id")
         .join(per_order, "order_id")
         .groupBy("customer_id", "order_id", "distinct_lines")
-        .agg(F.sum("n_lines").alias("n_lines"), F.sum("amount").alias("amount"))
+        .agg(F.sum("n_lines").alias("n_lines"), F.sum("amount").alias("amount"), F.sum("n_amounts").alias("n_amounts"))
     )
     labelled = _customers_per_label(customers)
     per_label_order = (
         labelled.join(order_side, "customer_id")
         .groupBy("country", "order_id", "distinct_lines")
         .agg(F.sum(F.col("n_lines") * F.col("copies")).alias("n_lines"),
-             F.sum(F.col("amount") * F.col("copies")).alias("amount"))
+             F.sum(F.col("amount") * F.col("copies")).alias("amount"),
+             F.sum(F.col("n_amounts") * F.col("copies")).alias("n_amounts"))
         .groupBy("country")
         .agg(F.count(F.lit(1)).alias("total_orders"),
              F.sum("distinct_lines").alias("total_transactions"),
              F.sum("n_lines").alias("n_lines"),
-             F.sum("amount").alias("amount"))
+             F.sum("amount").alias("amount"), F.sum("n_amounts").alias("n_amounts"))
     )
     per_label = labelled.groupBy("country").agg(F.count(F.lit(1)).alias("total_customers"))
     return (
@@ -381,7 +388,7 @@ def country_receipts(customers: DataFrame, orders: DataFrame, lines: DataFrame)
         .select(
             "country",
             F.col("total_customers").cast("bigint"),
-            F.coalesce(ratio(F.col("amount"), F.col("n_lines")), F.lit(0.0)).alias("avg_receipt_amount"),
+            F.coalesce(ratio(F.col("amount"), F.col("n_amounts")), F.lit(0.0)).alias("avg_receipt_amount"),
             F.coalesce("total_orders", F.lit(0)).cast("bigint").alias("total_orders"),
             F.coalesce("total_transactions", F.lit(0)).cast("bigint").alias("total_transactions"),
         )
@@ -418,7 +425,7 @@ def most_active_customers(customers: DataFrame, orders: DataFrame, lines: DataFr
         orders.select("order_id", "customer_id")
         .join(lines_per_order(lines), "order_id")
         .groupBy("customer_id")
-        .agg(F.sum("n_lines").alias("n_lines"), F.sum("amount").alias("amount"))
+        .agg(F.sum("n_lines").alias("n_lines"), F.sum("amount").alias("amount"), F.sum("n_amounts").alias("n_amounts"))
     )
     groups = customers.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
     return (
@@ -426,7 +433,7 @@ def most_active_customers(customers: DataFrame, orders: DataFrame, lines: DataFr
         .select(*keys,
                 (F.col("n_lines") * F.col("copies")).cast("bigint").alias("transaction_count"),
                 (F.col("amount") * F.col("copies")).cast("double").alias("total_spent"),
-                ratio(F.col("amount"), F.col("n_lines")).alias("avg_amount_per_transaction"))
+                ratio(F.col("amount"), F.col("n_amounts")).alias("avg_amount_per_transaction"))
         .orderBy(F.desc("transaction_count"), *[F.asc_nulls_last(c) for c in keys])
         .limit(k)
     )
@@ -486,8 +493,8 @@ def monthly_sales(orders: DataFrame, lines: DataFrame) -> DataFrame:
         dated.join(lines_per_order(lines), "order_id")
         .groupBy(F.year("day").alias("year"), F.month("day").alias("month"))
         .agg(F.sum("n_lines").cast("bigint").alias("transaction_count"),
-             F.sum("amount").cast("double").alias("total_revenue"))
-        .withColumn("avg_transaction_amount", ratio(F.col("total_revenue"), F.col("transaction_count")))
+             F.sum("amount").cast("double").alias("total_revenue"), F.sum("n_amounts").alias("n_amounts"))
+        .withColumn("avg_transaction_amount", ratio(F.col("total_revenue"), F.col("n_amounts"))).drop("n_amounts")
         .orderBy("year", "month")
     )
 

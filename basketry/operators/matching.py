@@ -140,6 +140,54 @@ def _key_values(customers: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
+def duplicate_key_groups(customers: DataFrame) -> DataFrame:
+    """Emails, phones and full names held by two or more customer ids: kind,
+    key value, number of ids and number of records, largest groups first.
+    One row per shared key, however many ids share it."""
+    kv = customers.select("customer_id", *sorted({c for cols in KEYS.values() for c in cols}))
+    parts = []
+    for kind, cols in KEYS.items():
+        value = F.col(cols[0]) if len(cols) == 1 else F.to_json(F.array(*cols))
+        parts.append(kv.where(_present(cols)).select(F.lit(kind).alias("kind"), value.alias("value"), "customer_id"))
+    per_id = reduce(DataFrame.unionByName, parts).groupBy("kind", "value", "customer_id").agg(F.count(F.lit(1)).alias("n"))
+    return (per_id.groupBy("kind", "value")
+            .agg(F.count(F.lit(1)).alias("n_ids"), F.sum("n").alias("n_records"))
+            .where(F.col("n_ids") > 1).orderBy(F.desc("n_ids"), F.desc("n_records"), "kind", "value"))
+
+
+def duplicate_key_members(customers: DataFrame) -> DataFrame:
+    """Each customer id that shares an email, phone or full name with another,
+    once per shared key: kind, value, customer_id and the key's smallest id.
+    It holds the same links as a list of pairs, in linear size."""
+    kv = _key_values(customers)
+    shared = kv.groupBy("kind", "value").agg(F.min("customer_id").alias("first_id"), F.count(F.lit(1)).alias("n_ids"))
+    return kv.join(shared.where(F.col("n_ids") > 1).drop("n_ids"), ["kind", "value"])
+
+
+DUPLICATE_KEY_MEMBERS_SQL = """
+WITH kv AS (
+  SELECT DISTINCT customer_id, 'email' AS kind, email AS value FROM customers WHERE email IS NOT NULL
+  UNION SELECT DISTINCT customer_id, 'phone', mobile_phone_number FROM customers WHERE mobile_phone_number IS NOT NULL
+  UNION SELECT DISTINCT customer_id, 'name', to_json([name, surname])::VARCHAR FROM customers
+        WHERE name IS NOT NULL AND surname IS NOT NULL
+)
+SELECT kind, value, customer_id, min(customer_id) OVER (PARTITION BY kind, value) AS first_id
+FROM kv QUALIFY count(*) OVER (PARTITION BY kind, value) > 1
+"""
+
+
+DUPLICATE_KEY_GROUPS_SQL = """
+WITH kv AS (
+  SELECT customer_id, 'email' AS kind, email AS value FROM customers WHERE email IS NOT NULL
+  UNION ALL SELECT customer_id, 'phone', mobile_phone_number FROM customers WHERE mobile_phone_number IS NOT NULL
+  UNION ALL SELECT customer_id, 'name', to_json([name, surname])::VARCHAR FROM customers
+        WHERE name IS NOT NULL AND surname IS NOT NULL
+)
+SELECT kind, value, count(DISTINCT customer_id) AS n_ids, count(*) AS n_records
+FROM kv GROUP BY kind, value HAVING count(DISTINCT customer_id) > 1
+"""
+
+
 def duplicate_candidate_pairs(customers: DataFrame) -> DataFrame:
     """Every unordered pair of different ids whose records share a key, with
     the rules that matched (id_a < id_b by code point)."""
@@ -276,3 +324,11 @@ def customer_identity_clusters_job(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_detection_recall_job(spark: SparkSession, root: str) -> DataFrame:
     return duplicate_detection_recall(spark, read_delivered(spark, root, "customers"),
                                       read_delivered(spark, root, "customer_truth"))
+
+
+def duplicate_key_groups_job(spark: SparkSession, root: str) -> DataFrame:
+    return duplicate_key_groups(read_delivered(spark, root, "customers"))
+
+
+def duplicate_key_members_job(spark: SparkSession, root: str) -> DataFrame:
+    return duplicate_key_members(read_delivered(spark, root, "customers"))

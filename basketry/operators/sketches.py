@@ -14,6 +14,8 @@ key (the checkout bag on a tenth of all lines) costs one sketch per task.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,14 +42,16 @@ def approx_email_domain_share(customers: DataFrame, k: int = 25) -> DataFrame:
             .orderBy(F.desc("approx_count"), F.asc("email_domain")))
 
 
-def approx_top_products(lines: DataFrame, share: float = 0.01, max_candidates: int = 200) -> DataFrame:
+def approx_top_products(lines: DataFrame, share: float = 0.01) -> DataFrame:
     """Products on at least ``share`` of all line rows, in one pass.
 
-    At most 1/share products can reach the threshold, so keeping the top
-    ``max_candidates`` items of the sketch loses none of them.
+    At most 1/share products can reach the threshold.  That many items are
+    taken from the sketch, which tracks ten times as many, so none is lost.
     """
+    candidates = ceil(1 / share)
+    tracked = max(MAX_TRACKED, 10 * candidates)
     summary = lines.agg(F.count(F.lit(1)).alias("total"),
-                        F.call_function("approx_top_k", F.col("product"), F.lit(max_candidates), F.lit(MAX_TRACKED)).alias("top"))
+                        F.call_function("approx_top_k", F.col("product"), F.lit(candidates), F.lit(tracked)).alias("top"))
     return (summary.select("total", F.explode("top").alias("t"))
             .where(F.col("t.count") >= F.col("total") * share)
             .select(F.col("t.item").alias("product"), F.col("t.count").cast("double").alias("approx_lines"))

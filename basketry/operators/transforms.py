@@ -131,11 +131,12 @@ def assign_localized_names(people: DataFrame, profiles: DataFrame, lexicon: Data
 
 def render_country_variants(people: DataFrame, profiles: DataFrame, seed: int,
                             key: str = "customer_id", country: str = "true_country",
-                            name: str = "country_label") -> DataFrame:
+                            name: str = "country_label", tag: str = "country-form") -> DataFrame:
     """Write the country as its native name, ISO code or English name, a
-    third each; a missing alias falls back to English; unknown gives NULL."""
+    third each; a missing alias falls back to English; unknown gives NULL.
+    Two renderings of the same rows need different tags to differ."""
     forms = profiles.select(F.col("country").alias("_english"), "iso_code", "native_name")
-    pick = below(3, seed, "country-form", key)
+    pick = below(3, seed, tag, key)
     label = (F.when(pick == 0, F.coalesce("native_name", "_english"))
              .when(pick == 1, F.coalesce("iso_code", "_english"))
              .otherwise(F.col("_english")))
@@ -390,7 +391,8 @@ def duplicate_by_contact(customers: DataFrame, profiles: DataFrame, seed: int,
     forms = label_forms(profiles).withColumnRenamed("canonical_country", "_canon")
     labelled = (with_ids.withColumn("_form", fold(F.col("country")))
                 .join(F.broadcast(forms), F.col("_form") == forms["form"], "left").drop("form", "_form"))
-    variants = render_country_variants(labelled, profiles, seed, key=key, country="_canon", name="_variant")
+    variants = render_country_variants(labelled, profiles, seed, key=key, country="_canon", name="_variant",
+                                       tag="dup:country-form")
     redo_country = F.col("country").isNotNull() & chance(0.3, seed, "dup:country", key)
     new_country = F.when(redo_country & F.col("_canon").isNotNull(), F.col("_variant")).otherwise(F.col("country"))
     return variants.select(

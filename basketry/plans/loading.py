@@ -305,6 +305,8 @@ def load_line_batches(spark: SparkSession, delivered: DataFrame, store: str,
 
     Returns per committed batch: batch_id, rows, accepted, batch_orders,
     matched_orders, first_transaction_id (NULL if rejected), stored_total.
+    Up to five of the missing order ids of each rejected batch are written
+    beside the table; ``read_missing_orders`` returns them.
     """
     pending, total, next_id = _pending(spark, store, "transactions", delivered, stop_after)
     orders = read_stored(spark, store, "orders").select("order_id").distinct()
@@ -335,6 +337,8 @@ def load_line_batches(spark: SparkSession, delivered: DataFrame, store: str,
                           round_half_up("total_amount", 2).cast("decimal(10,2)").alias("total_amount")),
             offsets)
         rows = numbered.select(*TRANSACTIONS.fieldNames(), F.col("batch_id").alias("load_batch"))
+    if any(f.matched < f.batch_orders for f in facts):
+        missing_orders(pending, orders).write.mode("append").parquet(f"{store}/missing_orders")
     _commit(spark, store, "transactions", rows, outcomes)
     return line_report(spark, store)
 
@@ -363,6 +367,14 @@ def missing_orders(delivered: DataFrame, stored_orders: DataFrame, k: int = 5,
             .select("batch_id", "order_id"))
 
 
+def read_missing_orders(spark: SparkSession, store: str) -> DataFrame:
+    """What the line loads noted about rejected batches: batch_id, order_id."""
+    path, schema = f"{store}/missing_orders", "batch_id int, order_id string"
+    if not path_has_data(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).distinct()
+
+
 # ---------------------------------------------------------------------------
 # the three loads together
 
@@ -530,20 +542,15 @@ def idempotent_reload_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def batch_missing_orders_job(spark: SparkSession, root: str) -> DataFrame:
-    """Up to five order ids per delivered line batch that no delivered order carries."""
-    return missing_orders(read_delivered(spark, root, "order_lines"), read_delivered(spark, root, "shop_orders"))
-
-
-BATCH_MISSING_ORDERS_SQL = """
-WITH missing AS (
-  SELECT DISTINCT l.batch_id, l.order_id FROM order_lines l
-  WHERE l.order_id IS NOT NULL
-    AND NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = l.order_id)
-)
-SELECT batch_id, order_id FROM (
-  SELECT batch_id, order_id, row_number() OVER (PARTITION BY batch_id ORDER BY order_id) AS r FROM missing
-) WHERE r <= 5
-"""
+    """Up to five order ids per rejected line batch that no stored order carries."""
+    from basketry.session import fresh_folder
+
+    store = fresh_folder(spark, "store")
+    c, o, t = _tables(spark, root)
+    load_customer_batches(spark, c, store)
+    load_order_batches(spark, o, store)
+    load_line_batches(spark, t, store)
+    return read_missing_orders(spark, store)
 
 
 # ---------------------------------------------------------------------------

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketry.functions.dates import strict_iso_date
+from basketry.functions.money import ratio
 from basketry.operators.analytics import NO_COUNTRY, summarise_order_values
 from basketry.sources.raw import CUSTOMERS, ORDER_LINES, SHOP_ORDERS
 
@@ -162,6 +163,7 @@ MONTH_PARTIAL = T.StructType([
     T.StructField("year", T.IntegerType()),
     T.StructField("month", T.IntegerType()),
     T.StructField("n", T.LongType()),
+    T.StructField("n_amounts", T.LongType()),
     T.StructField("amount", T.DoubleType()),
 ])
 
@@ -169,9 +171,9 @@ MONTH_PARTIAL = T.StructType([
 def monthly_from_partials(partials: DataFrame) -> DataFrame:
     return (partials.groupBy("year", "month")
             .agg(F.sum("n").cast("bigint").alias("transaction_count"),
-                 F.sum("amount").cast("double").alias("total_revenue"))
-            .withColumn("avg_transaction_amount",
-                        F.col("total_revenue") / F.col("transaction_count"))
+                 F.sum("amount").cast("double").alias("total_revenue"), F.sum("n_amounts").alias("n_amounts"))
+            .withColumn("avg_transaction_amount", ratio(F.col("total_revenue"), F.col("n_amounts")))
+            .drop("n_amounts")
             .orderBy("year", "month"))
 
 
@@ -194,6 +196,7 @@ def stream_monthly_sales(spark: SparkSession, orders_landing: str, lines_landing
     query = (pairs.writeStream
              .foreachBatch(_partials_sink(partials, ["year", "month"],
                                           [F.count(F.lit(1)).alias("n"),
+                                           F.count("total_amount").alias("n_amounts"),
                                            F.sum("total_amount").alias("amount")]))
              .option("checkpointLocation", f"{work}/checkpoint")
              .trigger(availableNow=True).start())

@@ -44,3 +44,21 @@ def test_report_matches_reference(spark, name, folder):
     actual = job(spark, root).toPandas()
     expected = duck_query(root, sql)
     assert_same_rows(actual, expected, ordered=ordered)
+
+
+def test_means_leave_out_missing_amounts(spark):
+    customers = spark.createDataFrame(
+        [("C1", "Italy", "A", "B", None, None, None, 1, 0)],
+        "customer_id string, country string, name string, surname string, date_of_birth string, email string, "
+        "mobile_phone_number string, source_id int, batch_id int")
+    orders = spark.createDataFrame([("O1", "C1", 1, "2024-03-01", 0)],
+                                   "order_id string, customer_id string, source_id int, date string, batch_id int")
+    lines = spark.createDataFrame([("O1", "p", 1, 10.0, 10.0, 0, 0), ("O1", "p", 1, None, None, 0, 1)],
+                                  "order_id string, product string, quantity int, unit_price double, "
+                                  "total_amount double, batch_id int, line_no int")
+    for report, column in ((A.customer_purchase_stats, "avg_transaction_amount"),
+                           (A.customer_order_stats, "avg_transaction_amount"), (A.country_summary, "avg_item_amount"),
+                           (A.channel_matrix, "avg_transaction_amount"), (A.country_receipts, "avg_receipt_amount"),
+                           (A.most_active_customers, "avg_amount_per_transaction")):
+        assert [r[column] for r in report(customers, orders, lines).collect()] == [10.0], report.__name__
+    assert A.monthly_sales(orders, lines).first().avg_transaction_amount == 10.0

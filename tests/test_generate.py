@@ -96,3 +96,12 @@ def test_build_empty(spark, sf001, scratch_dir):
     row = G.build_retail_dataset(spark, sf001, os.path.join(scratch_dir, "e"), 0, 100, SEED).first()
     assert (row.customers, row.orders, row.transactions) == (0, 0, 0)
     assert row.avg_transactions_per_order is None
+
+
+def test_contact_duplicates_get_other_country_labels(spark, sf001):
+    people = G.generate_customers_job(spark, sf001).toPandas()
+    labels = people.set_index("customer_id").country
+    copies = people[(people.match_type == "contact")].assign(original=lambda p: p.duplicate_of.map(labels)).dropna(
+        subset=["country", "original"])
+    # 30% are written again, a third of them in the same form; some forms coincide.
+    assert 0.08 < (copies.country != copies.original).mean() < 0.28

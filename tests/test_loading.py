@@ -180,13 +180,19 @@ def test_idempotent_reload_equals_sequential(spark, folder, scratch_dir):
     assert got == expected
 
 
-@pytest.mark.parametrize("folder", _folders())
-def test_missing_orders_match_reference(spark, folder):
-    from tests.helpers import assert_same_rows, duck_query
-
-    root = os.path.join(data_dir(), folder)
-    assert_same_rows(L.batch_missing_orders_job(spark, root).toPandas(),
-                     duck_query(root, L.BATCH_MISSING_ORDERS_SQL))
+def test_rejected_line_batches_name_missing_orders(spark, sf01, scratch_dir):
+    store = os.path.join(scratch_dir, "store")
+    L.load_customer_batches(spark, read_delivered(spark, sf01, "customers"), store)
+    L.load_order_batches(spark, read_delivered(spark, sf01, "shop_orders"), store)
+    lines = read_delivered(spark, sf01, "order_lines")
+    report = L.load_line_batches(spark, lines, store).where("matched_orders < batch_orders").collect()
+    stored = {r.order_id for r in L.read_stored(spark, store, "orders").select("order_id").collect()}
+    expected = set()
+    for r in report:
+        ids = {x.order_id for x in lines.where(f"batch_id = {r.batch_id}").select("order_id").collect()} - stored - {None}
+        expected |= {(r.batch_id, i) for i in sorted(ids)[:5]}
+    assert {tuple(r) for r in L.read_missing_orders(spark, store).collect()} == expected
+    assert {b for b, _ in expected} == {r.batch_id for r in report} != set()
 
 
 def test_single_appends_continue_the_sequence(spark, sf001, scratch_dir):

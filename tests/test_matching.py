@@ -118,3 +118,10 @@ def test_recall_counts(spark, sf01):
                     if a in clusters and b in clusters and clusters[a] == clusters[b])
         assert rows[kind].planted == len(sub)
         assert rows[kind].found == found
+
+
+@pytest.mark.parametrize("folder", _folders())
+def test_shared_keys_match_reference(spark, folder):
+    root = os.path.join(data_dir(), folder)
+    assert_same_rows(M.duplicate_key_groups_job(spark, root).toPandas(), duck_query(root, M.DUPLICATE_KEY_GROUPS_SQL))
+    assert_same_rows(M.duplicate_key_members_job(spark, root).toPandas(), duck_query(root, M.DUPLICATE_KEY_MEMBERS_SQL))

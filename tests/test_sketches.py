@@ -90,3 +90,8 @@ def test_order_value_quantiles_within_rank_error(spark, folder):
             slack = max(1, math.floor(0.01 * n))
             lo, hi = vs[max(0, rank - 1 - slack)], vs[min(n - 1, rank - 1 + slack)]
             assert lo - 1e-9 <= est <= hi + 1e-9, (country, col, est, lo, hi)
+
+
+def test_many_equally_common_products_are_all_found(spark):
+    lines = spark.range(50_000).selectExpr("concat('item ', id % 500) as product")
+    assert S.approx_top_products(lines, share=0.001).count() == 500
