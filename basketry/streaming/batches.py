@@ -24,6 +24,8 @@ state store keeps it on local disk, checkpointed with the query.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,7 +76,7 @@ def _read_partials(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
     if stored_bytes(spark, path) == 0:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 # ---------------------------------------------------------------------------
@@ -82,68 +84,68 @@ def _read_partials(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 
 FIRST_ARRIVAL = T.StructType(list(CUSTOMERS.fields[:8]) + [T.StructField("first_batch_id", T.IntegerType())])
-SEEN = T.StructType([T.StructField("seen", T.BooleanType())])
 
 
 def stream_drop_resent_customers(spark: SparkSession, customers_landing: str, work: str,
                                  files_per_trigger: int = 1000) -> DataFrame:
     """Pass each distinct customer record (8 columns, NULLs equal) once.
 
-    Rows are grouped by the record; the first micro-batch that carries a
-    record emits it once with the smallest batch_id among its copies there,
-    and the record is kept in the state store so that later copies emit
-    nothing.  Batches land in ascending order, so the emitted batch is the
-    record's first.  A micro-batch may hold any number of files.
-    Returns the records emitted so far with ``first_batch_id``.
+    The state holds, per record, the smallest batch_id and the times of the
+    first and the latest micro-batch that carried it.  A record is emitted
+    while the two times are equal, that is by its first micro-batch only.
+    Batches land in ascending order, so the emitted batch is the record's
+    first.  Returns the records emitted so far with ``first_batch_id``.
     """
     use_disk_state(spark)
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    columns = list(CUSTOMER_COLUMNS)
-
-    # Defined here so that it is shipped to the Python workers by value.
-    def first_arrival(key, frames, state):
-        import pandas as pd
-
-        if state.exists:
-            return
-        first = min(int(frame["batch_id"].min()) for frame in frames)
-        state.update((True,))
-        row = {name: [value] for name, value in zip(columns, key)}
-        row["first_batch_id"] = [first]
-        yield pd.DataFrame(row)
-
-    stream = batch_stream(spark, customers_landing, CUSTOMERS, files_per_trigger)
-    firsts = stream.groupBy(*CUSTOMER_COLUMNS).applyInPandasWithState(
-        first_arrival, FIRST_ARRIVAL, SEEN, "append", GroupStateTimeout.NoTimeout)
-    query = (firsts.writeStream.format("parquet")
-             .option("path", f"{work}/records")
+    seen = (batch_stream(spark, customers_landing, CUSTOMERS, files_per_trigger)
+            .withColumn("at", F.current_timestamp())
+            .groupBy(*CUSTOMER_COLUMNS)
+            .agg(F.min("batch_id").alias("first_batch_id"), F.min("at").alias("first_at"),
+                 F.max("at").alias("last_at")))
+    records = f"{work}/records"
+
+    def write(df: DataFrame, micro_batch: int) -> None:
+        df.write.mode("overwrite").parquet(f"{records}/mb={micro_batch:012d}")
+
+    query = (seen.where(F.col("first_at") == F.col("last_at")).select(*FIRST_ARRIVAL.fieldNames())
+             .writeStream.outputMode("update").foreachBatch(write)
              .option("checkpointLocation", f"{work}/checkpoint")
              .trigger(availableNow=True).start())
     _run(query)
-    return spark.read.parquet(f"{work}/records").select(*CUSTOMER_COLUMNS, "first_batch_id")
+    return _read_partials(spark, records, FIRST_ARRIVAL)
 
 
 # ---------------------------------------------------------------------------
 # stream_line_load_with_late_orders
 
 
+ENRICHED_LINE = T.StructType([
+    T.StructField("batch_id", T.IntegerType()),
+    T.StructField("line_no", T.IntegerType()),
+    T.StructField("order_id", T.StringType()),
+    T.StructField("product", T.StringType()),
+    T.StructField("total_amount", T.DoubleType()),
+    T.StructField("customer_id", T.StringType()),
+    T.StructField("date", T.StringType()),
+])
+
+
 def stream_line_load_with_late_orders(spark: SparkSession, orders_landing: str, lines_landing: str,
                                       work: str, files_per_trigger: int = 1000) -> tuple[DataFrame, DataFrame]:
     """Enrich streaming lines with their order's customer and date.
 
     A line whose order has not arrived stays in the join state and is
     emitted when the order lands; an order delivered twice enriches its lines
-    twice.  Returns (enriched lines, per-batch count of lines whose order
-    never arrived).  The second is known only once the inputs are complete,
-    so it is computed from the landed files after the stream has caught up.
+    twice.  Returns (enriched lines, per-batch count of lines still without
+    an order).  The second is counted from the landed files once the stream
+    has caught up, and every run writes its own count under
+    ``work/lines_without_order``.
     """
     use_disk_state(spark)
     orders = batch_stream(spark, orders_landing, SHOP_ORDERS, files_per_trigger)
     lines = batch_stream(spark, lines_landing, ORDER_LINES, files_per_trigger)
     enriched = (lines.join(orders.select("order_id", "customer_id", "date"), "order_id")
-                .select("batch_id", "line_no", "order_id", "product", "total_amount",
-                        "customer_id", "date"))
+                .select(*ENRICHED_LINE.fieldNames()))
     query = (enriched.writeStream.format("parquet")
              .option("path", f"{work}/enriched")
              .option("checkpointLocation", f"{work}/checkpoint")
@@ -153,7 +155,10 @@ def stream_line_load_with_late_orders(spark: SparkSession, orders_landing: str,
     unmatched = (spark.read.schema(ORDER_LINES).parquet(lines_landing)
                  .join(landed_orders, "order_id", "left_anti")
                  .groupBy("batch_id").agg(F.count(F.lit(1)).alias("lines_without_order")))
-    return spark.read.parquet(f"{work}/enriched"), unmatched
+    side = f"{work}/lines_without_order/run-{uuid.uuid4().hex[:12]}"
+    unmatched.write.parquet(side)
+    return (spark.read.schema(ENRICHED_LINE).parquet(f"{work}/enriched"),
+            spark.read.schema(unmatched.schema).parquet(side))
 
 
 # ---------------------------------------------------------------------------
@@ -224,20 +229,27 @@ def country_report_from_partials(partials: DataFrame) -> DataFrame:
 
 
 def stream_country_order_value(spark: SparkSession, customers_landing: str, orders_landing: str,
-                               lines_landing: str, work: str, files_per_trigger: int = 1000) -> DataFrame:
+                               lines_landing: str, work: str, files_per_trigger: int = 1000,
+                               splits: int = 8) -> DataFrame:
     """The country order-value report kept current as all three tables stream in.
 
-    Lines join orders on order_id and orders join customers on customer_id,
+    Orders join customers on customer_id, then lines join orders on order_id,
     in any arrival order; every (customer row, order row, line) triple is
     produced once and added to the partial of its (order, country) group.
+    A customer may hold a large share of all orders, so the first join is
+    keyed by customer and one of ``splits`` slices of the order ids; each
+    customer row is kept once per slice.
     """
     use_disk_state(spark)
     customers = (batch_stream(spark, customers_landing, CUSTOMERS, files_per_trigger)
-                 .select("customer_id", F.coalesce("country", F.lit(NO_COUNTRY)).alias("country")))
-    orders = batch_stream(spark, orders_landing, SHOP_ORDERS, files_per_trigger).select("order_id", "customer_id")
+                 .select("customer_id", F.coalesce("country", F.lit(NO_COUNTRY)).alias("country"),
+                         F.explode(F.sequence(F.lit(0), F.lit(splits - 1))).alias("slice")))
+    orders = (batch_stream(spark, orders_landing, SHOP_ORDERS, files_per_trigger)
+              .select("order_id", "customer_id",
+                      F.pmod(F.xxhash64("order_id"), F.lit(splits)).cast("int").alias("slice")))
     lines = batch_stream(spark, lines_landing, ORDER_LINES, files_per_trigger).select("order_id", "total_amount")
-    triples = (lines.join(orders, "order_id").join(customers, "customer_id")
-               .select("order_id", "country", "total_amount"))
+    placed = orders.join(customers, ["customer_id", "slice"]).select("order_id", "country")
+    triples = lines.join(placed, "order_id").select("order_id", "country", "total_amount")
     partials = f"{work}/partials"
     query = (triples.writeStream
              .foreachBatch(_partials_sink(partials, ["order_id", "country"],

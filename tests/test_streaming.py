@@ -50,7 +50,11 @@ def test_country_order_value_with_restart(spark, sf001, tables, scratch_dir):
 def test_line_load_holds_lines_until_orders(spark, sf001, tables, scratch_dir):
     o, t = f"{scratch_dir}/o", f"{scratch_dir}/t"
     land(tables["order_lines"], t)
-    land(tables["shop_orders"], o)
+    land(tables["shop_orders"], o, hi=0)
+    early, waiting = S.stream_line_load_with_late_orders(spark, o, t, f"{scratch_dir}/job")
+    held = early.count()
+    assert waiting.agg(F.sum("lines_without_order")).first()[0] > held
+    land(tables["shop_orders"], o, lo=1)
     enriched, unmatched = S.stream_line_load_with_late_orders(spark, o, t, f"{scratch_dir}/job")
     expected = duck_query(sf001, """
       SELECT l.batch_id, l.line_no, l.order_id, l.product, l.total_amount, o.customer_id, o.date
