@@ -353,38 +353,41 @@ ORDER BY customer_source NULLS LAST, order_source NULLS LAST
 def country_receipts(customers: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Per raw country label: customers, mean line amount, orders with lines, distinct lines.
 
-    Lines with equal (batch_id, line_no) are copies of one line and so belong
-    to one order; distinct lines per label are therefore the distinct lines of
-    each order, summed over the label's distinct orders.
+    Amounts are rolled up per order before they meet customers.  Distinct lines
+    are counted apart over (label, batch_id, line_no), because two orders may
+    carry the same batch position.
     """
     per_order = lines.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count("total_amount").alias("n_amounts"),
         F.sum("total_amount").alias("amount"),
-        F.count_distinct("batch_id", "line_no").alias("distinct_lines"),
     )
     order_side = (
         orders.select("order_id", "customer_id")
         .join(per_order, "order_id")
-        .groupBy("customer_id", "order_id", "distinct_lines")
+        .groupBy("customer_id", "order_id")
         .agg(F.sum("n_lines").alias("n_lines"), F.sum("amount").alias("amount"), F.sum("n_amounts").alias("n_amounts"))
     )
     labelled = _customers_per_label(customers)
     per_label_order = (
         labelled.join(order_side, "customer_id")
-        .groupBy("country", "order_id", "distinct_lines")
+        .groupBy("country", "order_id")
         .agg(F.sum(F.col("n_lines") * F.col("copies")).alias("n_lines"),
              F.sum(F.col("amount") * F.col("copies")).alias("amount"),
              F.sum(F.col("n_amounts") * F.col("copies")).alias("n_amounts"))
         .groupBy("country")
         .agg(F.count(F.lit(1)).alias("total_orders"),
-             F.sum("distinct_lines").alias("total_transactions"),
              F.sum("n_lines").alias("n_lines"),
              F.sum("amount").alias("amount"), F.sum("n_amounts").alias("n_amounts"))
     )
+    order_labels = (labelled.join(orders.select("order_id", "customer_id"), "customer_id")
+                    .select("country", "order_id").distinct())
+    positions = (lines.select("order_id", "batch_id", "line_no").join(order_labels, "order_id")
+                 .select("country", "batch_id", "line_no").distinct()
+                 .groupBy("country").agg(F.count(F.lit(1)).alias("total_transactions")))
     per_label = labelled.groupBy("country").agg(F.count(F.lit(1)).alias("total_customers"))
     return (
-        per_label.join(per_label_order, "country", "left")
+        per_label.join(per_label_order, "country", "left").join(positions, "country", "left")
         .select(
             "country",
             F.col("total_customers").cast("bigint"),

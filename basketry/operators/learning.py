@@ -11,14 +11,12 @@ from functools import reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier, NaiveBayes
-from pyspark.ml.feature import (CountVectorizer, IndexToString, NGram, OneHotEncoder, RegexTokenizer,
-                                StringIndexer, VectorAssembler)
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.dates import mixed_birth_date
-from basketry.operators.analytics import email_domain
 from basketry.operators.countries import canonical_labels
 from basketry.operators.matching import duplicate_candidate_pairs
 from basketry.sources.raw import read_delivered, read_lookup
@@ -36,28 +34,44 @@ def calling_code(col: str = "mobile_phone_number"):
 MISSING = "(none)"
 
 
+# Names and their character pairs are hashed into this many features, so the
+# model's size does not depend on how many names the customers have.
+NAME_FEATURES = 1 << 16
+
+
 def _country_features(customers: DataFrame) -> DataFrame:
+    """Per record its calling code and the parts of its name: the given name,
+    the surname, and the character pairs of both.  Names with typos and unseen
+    names still share most pairs with the names of their locale."""
     def value(c):
         return F.coalesce(F.nullif(F.trim(c), F.lit("")), F.lit(MISSING))
 
+    full = F.lower(F.concat_ws(" ", F.lit(""), "name", "surname", F.lit("")))
+    pairs = F.transform(F.sequence(F.lit(1), F.greatest(F.length(full) - 1, F.lit(1))),
+                        lambda i: F.concat(F.lit("pair "), F.substring(full, i, F.lit(2))))
     return customers.select(
-        "customer_id", value(F.col("name")).alias("name"), value(F.col("surname")).alias("surname"),
-        value(calling_code()).alias("code"), value(email_domain()).alias("host"),
-        F.concat_ws(" ", F.lit(""), "name", "surname", F.lit("")).alias("full_name"))
+        "customer_id", value(calling_code()).alias("code"),
+        F.concat(F.array(F.concat(F.lit("name "), value(F.col("name"))),
+                         F.concat(F.lit("surname "), value(F.col("surname")))), pairs).alias("parts"))
 
 
 def linked_country_votes(targets: DataFrame, labelled: DataFrame,
                          keys: tuple = (["email"], ["mobile_phone_number"])) -> DataFrame:
     """customer_id -> the canonical country most often given by labelled
-    records that share one of the ``keys`` (ties to the smallest name)."""
+    records that share one of the ``keys`` (ties to the smallest name).
+
+    Labelled records are counted per key and country first, so a target row
+    meets at most one row per country, however many records share its key.
+    """
     parts = []
     for cols in keys:
         present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
         t = targets.where(present).select("customer_id", *cols)
-        lab = labelled.where(present).select(*cols, "canonical_country")
-        parts.append(t.join(lab, cols).select("customer_id", "canonical_country"))
+        lab = (labelled.where(present).groupBy(*cols, "canonical_country")
+               .agg(F.count(F.lit(1)).alias("votes")))
+        parts.append(t.join(lab, cols).select("customer_id", "canonical_country", "votes"))
     votes = (reduce(DataFrame.unionByName, parts)
-             .groupBy("customer_id", "canonical_country").agg(F.count(F.lit(1)).alias("votes")))
+             .groupBy("customer_id", "canonical_country").agg(F.sum("votes").alias("votes")))
     best = Window.partitionBy("customer_id").orderBy(F.desc("votes"), F.asc("canonical_country"))
     return (votes.withColumn("r", F.row_number().over(best)).where("r = 1")
             .select("customer_id", F.col("canonical_country").alias("linked_country")))
@@ -86,18 +100,10 @@ def infer_true_country(customers: DataFrame, truth: DataFrame, profiles: DataFra
     train = (customers.where(F.col("country").isNotNull())
              .join(truth.where(F.col("true_country").isNotNull())
                    .select("customer_id", F.col("true_country").alias("label_country")), "customer_id")
-             .join(F.broadcast(locales), "label_country"))
-    stages = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in ("name", "surname")]
-    stages.append(OneHotEncoder(inputCols=["name_idx", "surname_idx"], outputCols=["name_vec", "surname_vec"],
-                                handleInvalid="keep"))
-    # Character pairs of the full name: typo'd and unseen names still share
-    # most of them with the names of their locale.
-    stages += [RegexTokenizer(inputCol="full_name", outputCol="chars", pattern="", toLowercase=True),
-               NGram(n=2, inputCol="chars", outputCol="pairs"),
-               CountVectorizer(inputCol="pairs", outputCol="pairs_vec", minDF=2.0),
-               VectorAssembler(inputCols=["name_vec", "surname_vec", "pairs_vec"], outputCol="features"),
-               StringIndexer(inputCol="label_locale", outputCol="label"),
-               NaiveBayes(featuresCol="features", labelCol="label", smoothing=0.5, modelType="multinomial")]
+             .join(locales, "label_country"))
+    stages = [HashingTF(inputCol="parts", outputCol="features", numFeatures=NAME_FEATURES),
+              StringIndexer(inputCol="label_locale", outputCol="label"),
+              NaiveBayes(featuresCol="features", labelCol="label", smoothing=0.5, modelType="multinomial")]
     train_rows = _country_features(train).join(
         train.select("customer_id", "label_locale", "label_country").distinct(), "customer_id")
     model = Pipeline(stages=stages).fit(train_rows)
@@ -120,9 +126,9 @@ def infer_true_country(customers: DataFrame, truth: DataFrame, profiles: DataFra
                    .where("k = 1").drop("k"))
     best_row = Window.partitionBy("customer_id").orderBy(F.desc("confidence"), F.asc("locale"))
     per_target = (decoded.withColumn("confidence", F.array_max(vector_to_array("probability")))
-                  .join(F.broadcast(unique_code), "code", "left")
-                  .join(F.broadcast(by_code), ["locale", "code"], "left")
-                  .join(F.broadcast(by_locale), "locale", "left")
+                  .join(unique_code, "code", "left")
+                  .join(by_code, ["locale", "code"], "left")
+                  .join(by_locale, "locale", "left")
                   .withColumn("model_country", F.coalesce("coded_country", "code_country", "locale_country"))
                   .withColumn("r", F.row_number().over(best_row)).where("r = 1")
                   .select("customer_id", "model_country"))
@@ -159,7 +165,7 @@ def surname_neighbour_pairs(customers: DataFrame) -> DataFrame:
             F.array(F.col("surname")),
             F.transform(F.sequence(F.lit(1), F.greatest(F.length("surname"), F.lit(1))),
                         lambda i: F.concat(F.substring("surname", 1, i - 1),
-                                           F.substring("surname", i + 1, 1 << 20))))).alias("block"))
+                                           F.substring("surname", i + 1, F.length("surname")))))).alias("block"))
     a, b = variants.alias("a"), variants.alias("b")
     return (a.join(b, (F.col("a.initial") == F.col("b.initial")) & (F.col("a.block") == F.col("b.block"))
                    & (F.col("a.customer_id") < F.col("b.customer_id")))

@@ -4,8 +4,8 @@ Each transform is a projection over any keyed table: every random choice is
 a keyed draw (``basketry.functions.draws``) of a seed, a purpose tag and the
 row key, so a table gets the same values on any partitioning and reruns are
 reproducible.  Lookups (countries, products, mail hosts, name lexicon) are
-small tables of checked size: short ones become literal CASE expressions,
-the name lexicon is a broadcast equi-join on (locale, kind, index).
+small tables: lists to draw from by weight become literal CASE expressions,
+the others are equi-joins, such as the name lexicon's on (locale, kind, index).
 
 No transform shuffles the input table except those that need a global
 row number (unique ids over repeated rows, exact samples, dense parent
@@ -116,15 +116,15 @@ def assign_localized_names(people: DataFrame, profiles: DataFrame, lexicon: Data
     (en_US when the country is NULL or has no profile)."""
     locales = profiles.select(F.col("country").alias(country), "locale")
     indexed, sizes = indexed_lexicon(lexicon)
-    out = (people.join(F.broadcast(locales), country, "left")
+    out = (people.join(locales, country, "left")
            .withColumn("locale", F.coalesce("locale", F.lit("en_US"))))
     for kind, col in (("first", "first_name"), ("last", "last_name")):
         size = sizes.where(F.col("kind") == kind).select("locale", F.col("size").alias(f"_{kind}_size"))
         pick = indexed.where(F.col("kind") == kind).select(
             "locale", F.col("idx").alias(f"_{kind}_idx"), F.col("value").alias(col))
-        out = (out.join(F.broadcast(size), "locale", "left")
+        out = (out.join(size, "locale", "left")
                .withColumn(f"_{kind}_idx", below(F.col(f"_{kind}_size"), seed, f"name:{kind}", key))
-               .join(F.broadcast(pick), ["locale", f"_{kind}_idx"], "left")
+               .join(pick, ["locale", f"_{kind}_idx"], "left")
                .drop(f"_{kind}_idx", f"_{kind}_size"))
     return out
 
@@ -140,7 +140,7 @@ def render_country_variants(people: DataFrame, profiles: DataFrame, seed: int,
     label = (F.when(pick == 0, F.coalesce("native_name", "_english"))
              .when(pick == 1, F.coalesce("iso_code", "_english"))
              .otherwise(F.col("_english")))
-    return (people.join(F.broadcast(forms), people[country] == F.col("_english"), "left")
+    return (people.join(forms, people[country] == F.col("_english"), "left")
             .withColumn(name, label).drop("_english", "iso_code", "native_name"))
 
 
@@ -331,7 +331,7 @@ def synthesize_phones(people: DataFrame, profiles: DataFrame, seed: int, key: st
                       country: str = "true_country", name: str = "phone") -> DataFrame:
     """Add a mobile number shaped by the country's calling code (1 if unknown)."""
     codes = profiles.select(F.col("country").alias("_cc_country"), F.col("calling_code").alias("_code"))
-    return (people.join(F.broadcast(codes), people[country] == F.col("_cc_country"), "left")
+    return (people.join(codes, people[country] == F.col("_cc_country"), "left")
             .withColumn(name, phone_expr(F.col("_code"), seed, key)).drop("_cc_country", "_code"))
 
 
@@ -390,7 +390,7 @@ def duplicate_by_contact(customers: DataFrame, profiles: DataFrame, seed: int,
     new_dob = F.when(redo_dob & day.isNotNull(), rendered).otherwise(F.col("date_of_birth"))
     forms = label_forms(profiles).withColumnRenamed("canonical_country", "_canon")
     labelled = (with_ids.withColumn("_form", fold(F.col("country")))
-                .join(F.broadcast(forms), F.col("_form") == forms["form"], "left").drop("form", "_form"))
+                .join(forms, F.col("_form") == forms["form"], "left").drop("form", "_form"))
     variants = render_country_variants(labelled, profiles, seed, key=key, country="_canon", name="_variant",
                                        tag="dup:country-form")
     redo_country = F.col("country").isNotNull() & chance(0.3, seed, "dup:country", key)
@@ -419,8 +419,8 @@ def duplicate_by_name(customers: DataFrame, domains: DataFrame, profiles: DataFr
     forms = label_forms(profiles).withColumnRenamed("canonical_country", "_canon")
     codes = profiles.select(F.col("country").alias("_canon"), F.col("calling_code").alias("_code"))
     coded = (edited.withColumn("_form", fold(F.col("country")))
-             .join(F.broadcast(forms), F.col("_form") == forms["form"], "left").drop("form", "_form")
-             .join(F.broadcast(codes), "_canon", "left"))
+             .join(forms, F.col("_form") == forms["form"], "left").drop("form", "_form")
+             .join(codes, "_canon", "left"))
     redo_email = F.col("email").isNotNull() & chance(0.8, seed, "dup:new-email", key)
     redo_phone = F.col("mobile_phone_number").isNotNull() & chance(0.8, seed, "dup:new-phone", key)
     return coded.select(
@@ -499,11 +499,11 @@ def assign_products(lines: DataFrame, catalog: DataFrame, seed: int,
     names, weights, indexed = catalog_lookup(catalog)
     sizes = indexed.select("category", "_psize").distinct()
     picked = (lines.withColumn("category", weighted_choice(names, weights, uniform(seed, "category", *keys)))
-              .join(F.broadcast(sizes), "category")
+              .join(sizes, "category")
               .withColumn("_pidx", below(F.col("_psize"), seed, "product", *keys)))
     quantity = weighted_choice([1, 2, 3, 4, 5], QUANTITY_WEIGHTS, uniform(seed, "quantity", *keys))
-    return (picked.join(F.broadcast(indexed.select("category", "_pidx", F.col("product").alias("new_product"),
-                                                   "min_price", "max_price")), ["category", "_pidx"])
+    return (picked.join(indexed.select("category", "_pidx", F.col("product").alias("new_product"),
+                                                   "min_price", "max_price"), ["category", "_pidx"])
             .withColumn("new_quantity", quantity.cast("int"))
             .drop("_pidx", "_psize"))
 
@@ -540,7 +540,7 @@ def order_price_factors(orders: DataFrame, truth: DataFrame, profiles: DataFrame
                  .where((F.col("_buyers") == 1) & (F.col("_nulls") == 0)))
     factor = profiles.select(F.col("country").alias("true_country"), "price_factor")
     return (one_buyer.join(truth.select("customer_id", "true_country"), "customer_id")
-            .join(F.broadcast(factor), "true_country")
+            .join(factor, "true_country")
             .select("order_id", "price_factor"))
 
 

@@ -9,6 +9,7 @@ grouped count for keys and one anti-join per reference.
 
 from __future__ import annotations
 
+import sys
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -147,8 +148,16 @@ def table_preview(df: DataFrame, k: int = 5) -> DataFrame:
     return df.limit(k)
 
 
+def show_previews(tables: dict[str, DataFrame], k: int = 5) -> None:
+    """Print a few rows of each table to the error stream, for whoever runs the load."""
+    for name, df in tables.items():
+        print(f"{name}:\n{table_preview(df, k).toPandas().to_string(index=False)}", file=sys.stderr)
+
+
 def verify_loaded_data_job(spark: SparkSession, root: str) -> DataFrame:
+    """The counts after a load; five rows of each table are shown."""
     c, o, t = (read_delivered(spark, root, n) for n in ("customers", "shop_orders", "order_lines"))
+    show_previews({"customers": c, "orders": o, "transactions": t})
     return verify_loaded_data(c, o, t)
 
 
@@ -285,56 +294,40 @@ def _conflicting_ids(rows: DataFrame, key: list[str], content: list[str]) -> Dat
             .where(F.col("contents") > 1).select(*key))
 
 
-def _split_copies(rows: DataFrame, content: list[str]) -> DataFrame:
-    """Mark one copy of each content 'valid' and the rest 'resent'.
-
-    Rows are first counted per (content, batch_id); the copy kept is one of
-    the earliest batch.  The window runs over those counted groups, whose
-    number per content is at most the number of batches, so a row repeated
-    very often is never gathered into one task.
-    """
-    extra = [c for c in rows.columns if c not in content]
-    counted = rows.groupBy(*content, *extra).agg(F.count(F.lit(1)).alias("n"))
-    if extra:
-        w = Window.partitionBy(*content).orderBy(*[F.asc_nulls_first(c) for c in extra])
-        ranked = counted.withColumn("first", F.row_number().over(w) == 1)
-    else:
-        ranked = counted.withColumn("first", F.lit(True))
-    valid = ranked.where("first").select(*content, *extra, F.lit("valid").alias("reason"),
-                                         F.lit(1).alias("n"))
-    resent = ranked.select(*content, *extra, F.lit("resent").alias("reason"),
-                           (F.col("n") - F.col("first").cast("int")).alias("n")).where(F.col("n") > 0)
-    return valid.unionByName(resent)
-
-
-def _expand(rows: DataFrame) -> DataFrame:
-    """Turn (row, n) groups back into n identical rows."""
-    return (rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int"))))
-            .drop("_copy", "n"))
-
-
 def _classify(df: DataFrame, checks: list[tuple[str, Column]], key: list[str], content: list[str],
               parent_check=None) -> DataFrame:
-    """Give every row the first failing reason, then conflicts, parents and copies."""
-    reason = None
-    for name, cond in checks:
-        reason = F.when(cond, name) if reason is None else reason.when(cond, name)
-    tagged = df.withColumn("reason", reason)
-    failed = tagged.where(F.col("reason").isNotNull()).withColumn("n", F.lit(1))
-    remaining = tagged.where(F.col("reason").isNull()).drop("reason")
-    conflicts = _conflicting_ids(remaining, key, content)
-    conflicted = (remaining.join(conflicts, key, "left_semi")
-                  .withColumn("reason", F.lit("conflicting_key")).withColumn("n", F.lit(1)))
-    remaining = remaining.join(conflicts, key, "left_anti")
-    out = [failed, conflicted]
+    """Add to every row the first reason that applies, else 'valid' or 'resent'.
+
+    Equal rows are counted together first, so a row repeated very often is
+    never gathered into one task; each group then gets flags for conflicting
+    keys, missing parents and copies in an earlier batch, and one chain of
+    conditions picks the reason.
+    """
+    basic = reduce(lambda chain, check: chain.when(check[1], check[0]), checks[1:], F.when(checks[0][1], checks[0][0]))
+    conflicts = _conflicting_ids(df.where(basic.isNull()), key, content).withColumn("_conflict", F.lit(True))
+    groups = (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")).withColumn("_basic", basic)
+              .join(conflicts, key, "left"))
+    chain = F.when(F.col("_basic").isNotNull(), F.col("_basic")).when(F.col("_conflict"), "conflicting_key")
     if parent_check is not None:
-        parent_col, parents = parent_check
-        missing = (remaining.join(parents, remaining[parent_col] == parents[parent_col], "left_anti")
-                   .withColumn("reason", F.lit("missing_parent")).withColumn("n", F.lit(1)))
-        out.append(missing)
-        remaining = remaining.join(parents, parent_col, "left_semi")
-    out.append(_split_copies(remaining, content))
-    return reduce(lambda a, b: a.unionByName(b), out)
+        parent, parents = parent_check
+        groups = groups.join(parents.withColumn("_parent", F.lit(True)), parent, "left")
+        chain = chain.when(F.col("_parent").isNull(), "missing_parent")
+    extra = [c for c in df.columns if c not in content]
+    first = F.lit(True)
+    if extra:  # a content has at most one group per batch
+        first = F.row_number().over(Window.partitionBy(*content).orderBy(*map(F.asc_nulls_first, extra))) == 1
+    return (_expand(groups.withColumn("_first", first))
+            .select(*df.columns, chain.when(F.col("_first") & (F.col("_copy") == 0), "valid")
+                    .otherwise("resent").alias("reason")))
+
+
+def _expand(groups: DataFrame, step: int = 1 << 16) -> DataFrame:
+    """Turn groups of ``_n`` equal rows back into rows numbered by ``_copy``
+    from 0, in runs of ``step`` so that no array grows with the group."""
+    start = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_n") - 1, F.lit(step).cast("long")))
+    return (groups.withColumn("_start", start)
+            .withColumn("_copy", F.explode(F.sequence(
+                F.col("_start"), F.least(F.col("_start") + step, F.col("_n")) - 1))))
 
 
 def _part(spark: SparkSession, path: str, outcome: str) -> DataFrame:
@@ -396,7 +389,7 @@ def quarantine_invalid_rows(customers: DataFrame, orders: DataFrame, lines: Data
 def _write_split(classified: DataFrame, path: str) -> str:
     """Write every row once, under ``path/outcome=valid`` or
     ``path/outcome=quarantine`` (with its reason), in one job."""
-    rows = _expand(classified).withColumn(
+    rows = classified.withColumn(
         "outcome", F.when(F.col("reason") == "valid", "valid").otherwise("quarantine"))
     rows.write.mode("errorifexists").partitionBy("outcome").parquet(path)
     return path

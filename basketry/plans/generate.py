@@ -27,8 +27,6 @@ from basketry.sources.raw import read_delivered, read_lookup
 AS_OF = date(2025, 2, 25)
 # Sign-up channel weights: 1 e-commerce 40%, 2 point of sale 60%.
 CHANNELS, CHANNEL_WEIGHTS = [1, 2], [40, 60]
-# Rows per load batch: customers, orders, order lines.
-BATCH_SIZES = {"customers": 50_000, "orders": 100_000, "lines": 100_000}
 # Share of planted duplicates that copy the contacts (the rest copy the name).
 CONTACT_SHARE = 0.8
 
@@ -151,16 +149,19 @@ def generate_transactions(orders: DataFrame, catalog: DataFrame, truth: DataFram
 # build and load
 
 
-def _in_batches(df: DataFrame, order: list[str], size: int) -> DataFrame:
+def _in_batches(df: DataFrame, order: list[str], batches: int) -> DataFrame:
+    """Cut rows in ``order`` into at most ``batches`` load batches of near-equal
+    size: adds batch_id and the row's position in its batch, line_no."""
     numbered = dense_index(df, order, "_i")
-    return (numbered.withColumn("batch_id", (F.col("_i") / size).cast("int"))
-            .withColumn("line_no", (F.col("_i") % size).cast("int")).drop("_i"))
+    n = max(numbered.count(), 1)
+    return (numbered.withColumn("batch_id", F.expr(f"cast(_i * {batches} div {n} as int)"))
+            .withColumn("line_no", F.expr(f"_i - (batch_id * {n}L + {batches - 1}) div {batches}")).drop("_i"))
 
 
 def build_retail_dataset(spark: SparkSession, lookups_root: str, store: str, customers: int = 1_000_000,
-                         orders: int = 2_000_000, seed: int = 42) -> DataFrame:
+                         orders: int = 2_000_000, seed: int = 42, batches: int = 20) -> DataFrame:
     """Generate customers with planted duplicates, their orders and priced
-    lines; load them in key order through the checked batch loads; stop
+    lines; load each table in key order as ``batches`` checked batches; stop
     after a stage that stores nothing; return the verification counts."""
     checkpoint_root(spark)
     profiles = read_lookup(spark, lookups_root, "country_profiles")
@@ -169,33 +170,30 @@ def build_retail_dataset(spark: SparkSession, lookups_root: str, store: str, cus
     catalog = read_lookup(spark, lookups_root, "product_catalog")
     people = generate_customers(spark, customers, profiles, domains, lexicon, seed).checkpoint()
     delivered_c = _in_batches(people.select(*CUSTOMER_COLUMNS), ["customer_id"],
-                              BATCH_SIZES["customers"]).drop("line_no")
+                              batches).drop("line_no")
     L.load_customer_batches(spark, delivered_c, store)
     stored_c = L.read_stored(spark, store, "customers")
     if stored_c.limit(1).count() > 0:
         made = generate_orders(spark, stored_c, orders, seed).checkpoint()
         delivered_o = _in_batches(made.withColumn("date", F.date_format("date", "yyyy-MM-dd")),
-                                  ["order_id"], BATCH_SIZES["orders"]).drop("line_no")
+                                  ["order_id"], batches).drop("line_no")
         L.load_order_batches(spark, delivered_o, store)
         stored_o = L.read_stored(spark, store, "orders")
         if stored_o.limit(1).count() > 0:
             truth = people.select("customer_id", "true_country")
             lines = generate_lines(stored_o, catalog, truth, profiles, seed)
-            L.load_line_batches(spark, _lines_in_batches(lines), store)
+            L.load_line_batches(spark, _lines_in_batches(lines, batches), store)
     return verify_loaded_data(L.read_stored(spark, store, "customers"), L.read_stored(spark, store, "orders"),
                               L.read_stored(spark, store, "transactions"))
 
 
-def _lines_in_batches(lines: DataFrame) -> DataFrame:
-    """Delivered line rows numbered in (order_id, line number) order, cut into load batches."""
-    numbered = dense_index(lines, ["order_id", "line_no"], "_i")
-    size = BATCH_SIZES["lines"]
-    return numbered.select(
-        "order_id", "product", "quantity",
-        F.col("unit_price").cast("double").alias("unit_price"),
-        F.col("total_amount").cast("double").alias("total_amount"),
-        (F.col("_i") / size).cast("int").alias("batch_id"),
-        (F.col("_i") % size).cast("int").alias("line_no"))
+def _lines_in_batches(lines: DataFrame, batches: int) -> DataFrame:
+    """Delivered line rows in (order_id, line number) order, cut into load batches."""
+    return _in_batches(
+        lines.select("order_id", "product", "quantity", F.col("line_no").alias("_line"),
+                     F.col("unit_price").cast("double").alias("unit_price"),
+                     F.col("total_amount").cast("double").alias("total_amount")),
+        ["order_id", "_line"], batches).drop("_line")
 
 
 # ---------------------------------------------------------------------------

@@ -12,8 +12,8 @@ How the work is split:
   share a key -- at most (batches^2)/2 rows, independent of table size.
 * The driver walks batches in order over that small table: a batch is
   accepted if it is clean and shares no key with an earlier accepted batch.
-* Accepted rows are written by one job, partitioned by batch, and then the
-  batch outcomes are appended to a commit log.  Readers only see batches in
+* Batches are committed in a few groups: one job writes a group's accepted
+  rows, partitioned by batch, and then its outcomes are appended to a log.  Readers only see batches in
   the log, so a stop between the data write and the log write shows nothing
   half-written, and a rerun rewrites those batches (dynamic partition
   overwrite) and continues after the last committed batch.
@@ -27,7 +27,7 @@ Store layout under ``store``::
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -89,7 +89,7 @@ def read_stored(spark: SparkSession, store: str, table: str) -> DataFrame:
     committed = log.where("accepted").select(F.col("batch_id").alias("load_batch"))
     full = T.StructType(list(schema.fields) + [T.StructField("load_batch", T.IntegerType())])
     rows = spark.read.schema(full).option("basePath", path).parquet(path)
-    return rows.join(F.broadcast(committed), "load_batch", "left_semi").select(*schema.fieldNames())
+    return rows.join(committed, "load_batch", "left_semi").select(*schema.fieldNames())
 
 
 @dataclass
@@ -143,11 +143,24 @@ def _shared_key_pairs(rows: DataFrame, key: str) -> list[tuple[int, int]]:
     return [(r.a, r.b) for r in pairs.collect()]
 
 
+def _of_batches(rows: DataFrame, ids: list[int]) -> DataFrame:
+    """The rows of some batches; the range of their numbers reaches the scan."""
+    chosen = rows.sparkSession.createDataFrame([(i,) for i in ids], "batch_id int")
+    if ids:
+        rows = rows.where(F.col("batch_id").between(min(ids), max(ids)))
+    return rows.join(chosen, "batch_id", "left_semi")
+
+
 def _commit(spark: SparkSession, store: str, table: str, rows: DataFrame | None,
             outcomes: list[dict]) -> None:
-    """Write the accepted rows (one job, partitioned by batch), then the log."""
+    """Write the accepted rows (one job, partitioned by batch), then the log.
+
+    Rows are gathered by batch first, and a large batch is split over several
+    tasks, so that tasks write neither many small files nor a whole hot batch.
+    """
     if rows is not None:
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (rows.hint("rebalance", "load_batch")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("load_batch").parquet(data_path(store, table)))
     if outcomes:
         log = spark.createDataFrame([tuple(o[f.name] for f in LOG_SCHEMA) for o in outcomes], LOG_SCHEMA)
@@ -155,16 +168,26 @@ def _commit(spark: SparkSession, store: str, table: str, rows: DataFrame | None,
             f"{log_path(store, table)}/run-{uuid.uuid4().hex[:12]}")
 
 
+def _commit_groups(spark: SparkSession, store: str, table: str, outcomes: list[dict],
+                   rows_of: Callable[[list[dict]], DataFrame], commits: int) -> None:
+    """Commit the decided batches in ``commits`` groups of consecutive batches,
+    so that a crash loses the work of one group only."""
+    size = max(1, -(-len(outcomes) // commits))
+    for start in range(0, len(outcomes), size):
+        group = outcomes[start:start + size]
+        accepted = [o for o in group if o["accepted"]]
+        _commit(spark, store, table, rows_of(accepted) if accepted else None, group)
+
+
 def _pending(spark: SparkSession, store: str, table: str, delivered: DataFrame,
              stop_after: int | None) -> tuple[DataFrame, int, int]:
     """Delivered rows of batches not yet committed, the stored total and the
     next transaction id."""
-    committed = read_log(spark, store, table).select("batch_id", "stored_total").collect()
-    done = [r.batch_id for r in committed]
-    pending = delivered.where(~F.col("batch_id").isin(done)) if done else delivered
+    log = read_log(spark, store, table)
+    pending = delivered.join(log.select("batch_id"), "batch_id", "left_anti")
     if stop_after is not None:
         pending = pending.where(F.col("batch_id") <= stop_after)
-    total = max((r.stored_total for r in committed), default=0)
+    total = log.agg(F.max("stored_total")).first()[0] or 0
     return pending, total, total + 1
 
 
@@ -173,14 +196,14 @@ def _pending(spark: SparkSession, store: str, table: str, delivered: DataFrame,
 
 
 def load_customer_batches(spark: SparkSession, delivered: DataFrame, store: str,
-                          stop_after: int | None = None) -> DataFrame:
+                          stop_after: int | None = None, commits: int = 4) -> DataFrame:
     """Append customer batches in batch order, rejecting any batch with a NULL
     id, name, surname or source_id, an id over 10 characters, an id twice in
     the batch, or an id already stored by an accepted batch.
 
     Returns one row per committed batch: batch_id, rows, accepted, stored_total.
     ``stop_after`` ends the run after that batch (a planned stop); a later run
-    continues with the next batch.
+    continues with the next batch.  Batches are committed in ``commits`` groups.
     """
     pending, total, _ = _pending(spark, store, "customers", delivered, stop_after)
     bad_row = _any([F.col(c).isNull() for c in ("customer_id", "name", "surname", "source_id")]
@@ -196,15 +219,14 @@ def load_customer_batches(spark: SparkSession, delivered: DataFrame, store: str,
     facts = [BatchFacts(r.batch_id, r.rows, r.bad == 0 and not r.blocked)
              for r in per_batch.join(blocked, "batch_id", "left").collect()]
     clean_batches = [f.batch_id for f in facts if f.clean]
-    shared = _shared_key_pairs(
-        pending.where(F.col("batch_id").isin(clean_batches)), "customer_id") if clean_batches else []
+    shared = _shared_key_pairs(_of_batches(pending, clean_batches), "customer_id")
     outcomes = _decide(facts, shared, total)
-    accepted = [o["batch_id"] for o in outcomes if o["accepted"]]
-    rows = None
-    if accepted:
-        rows = (pending.where(F.col("batch_id").isin(accepted))
+
+    def rows_of(accepted: list[dict]) -> DataFrame:
+        return (_of_batches(pending, [o["batch_id"] for o in accepted])
                 .select(*CUSTOMERS.fieldNames(), F.col("batch_id").alias("load_batch")))
-    _commit(spark, store, "customers", rows, outcomes)
+
+    _commit_groups(spark, store, "customers", outcomes, rows_of, commits)
     return customer_report(spark, store)
 
 
@@ -218,7 +240,7 @@ def customer_report(spark: SparkSession, store: str) -> DataFrame:
 
 
 def load_order_batches(spark: SparkSession, delivered: DataFrame, store: str,
-                       stop_after: int | None = None) -> DataFrame:
+                       stop_after: int | None = None, commits: int = 4) -> DataFrame:
     """Append order batches, converting dates, rejecting any batch with a NULL
     required value, an order_id over 15 characters, a date that is not a real
     yyyy-MM-dd day, an order_id twice in the batch or already stored, or a
@@ -246,16 +268,15 @@ def load_order_batches(spark: SparkSession, delivered: DataFrame, store: str,
     facts = [BatchFacts(r.batch_id, r.rows, r.bad == 0 and not r.blocked, matched=r.matched or 0)
              for r in per_batch.join(blocked, "batch_id", "left").join(matched, "batch_id", "left").collect()]
     clean_batches = [f.batch_id for f in facts if f.clean]
-    shared = _shared_key_pairs(
-        pending.where(F.col("batch_id").isin(clean_batches)), "order_id") if clean_batches else []
+    shared = _shared_key_pairs(_of_batches(pending, clean_batches), "order_id")
     outcomes = _decide(facts, shared, total)
-    accepted = [o["batch_id"] for o in outcomes if o["accepted"]]
-    rows = None
-    if accepted:
-        rows = (pending.where(F.col("batch_id").isin(accepted))
+
+    def rows_of(accepted: list[dict]) -> DataFrame:
+        return (_of_batches(pending, [o["batch_id"] for o in accepted])
                 .select("order_id", "customer_id", "source_id",
                         strict_iso_date("date").alias("date"), F.col("batch_id").alias("load_batch")))
-    _commit(spark, store, "orders", rows, outcomes)
+
+    _commit_groups(spark, store, "orders", outcomes, rows_of, commits)
     return order_report(spark, store)
 
 
@@ -288,7 +309,7 @@ def number_lines(rows: DataFrame, offsets: DataFrame, bucket_size: int = 1 << 16
     within = (Window.partitionBy("batch_id", "bucket")
               .orderBy("line_no", *cols).rowsBetween(Window.unboundedPreceding, -1))
     ranked = (grouped.join(bucket_start, ["batch_id", "bucket"])
-              .join(F.broadcast(offsets), "batch_id")
+              .join(offsets, "batch_id")
               .withColumn("first", F.col("first_transaction_id") + F.col("bucket_start")
                           + F.coalesce(F.sum("copies").over(within), F.lit(0))))
     return (ranked.withColumn("k", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
@@ -297,7 +318,7 @@ def number_lines(rows: DataFrame, offsets: DataFrame, bucket_size: int = 1 << 16
 
 
 def load_line_batches(spark: SparkSession, delivered: DataFrame, store: str,
-                      stop_after: int | None = None) -> DataFrame:
+                      stop_after: int | None = None, commits: int = 4) -> DataFrame:
     """Append order-line batches with one transaction-id sequence, prices as
     DECIMAL(10,2), rejecting any batch with a NULL required value, a price
     that does not fit DECIMAL(10,2) after rounding half up, or an order_id
@@ -325,21 +346,21 @@ def load_line_batches(spark: SparkSession, delivered: DataFrame, store: str,
                         batch_orders=r.batch_orders or 0, matched=r.matched or 0)
              for r in per_batch.join(ref_counts, "batch_id", "left").collect()]
     outcomes = _decide(facts, [], total, start_id=next_id)
-    accepted = [o for o in outcomes if o["accepted"]]
-    rows = None
-    if accepted:
+
+    def rows_of(accepted: list[dict]) -> DataFrame:
         offsets = spark.createDataFrame([(o["batch_id"], o["first_transaction_id"]) for o in accepted],
                                         "batch_id int, first_transaction_id long")
-        chosen = pending.where(F.col("batch_id").isin([o["batch_id"] for o in accepted]))
         numbered = number_lines(
-            chosen.select("batch_id", "line_no", "order_id", "product", "quantity",
-                          round_half_up("unit_price", 2).cast("decimal(10,2)").alias("unit_price"),
-                          round_half_up("total_amount", 2).cast("decimal(10,2)").alias("total_amount")),
+            _of_batches(pending, [o["batch_id"] for o in accepted])
+            .select("batch_id", "line_no", "order_id", "product", "quantity",
+                    round_half_up("unit_price", 2).cast("decimal(10,2)").alias("unit_price"),
+                    round_half_up("total_amount", 2).cast("decimal(10,2)").alias("total_amount")),
             offsets)
-        rows = numbered.select(*TRANSACTIONS.fieldNames(), F.col("batch_id").alias("load_batch"))
+        return numbered.select(*TRANSACTIONS.fieldNames(), F.col("batch_id").alias("load_batch"))
+
     if any(f.matched < f.batch_orders for f in facts):
         missing_orders(pending, orders).write.mode("append").parquet(f"{store}/missing_orders")
-    _commit(spark, store, "transactions", rows, outcomes)
+    _commit_groups(spark, store, "transactions", outcomes, rows_of, commits)
     return line_report(spark, store)
 
 

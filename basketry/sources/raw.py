@@ -88,10 +88,9 @@ SCHEMAS = {
     "name_lexicon": NAME_LEXICON,
 }
 
-# Lookup tables are fixed in size (a few dozen to a few thousand rows), so
-# jobs may broadcast them; the byte limit below guards that assumption.
+# Lookup tables hold a few dozen to a few thousand rows.  Jobs join them without
+# a hint, so Spark broadcasts them only while their files are small.
 LOOKUPS = ("country_profiles", "product_catalog", "email_domains", "name_lexicon")
-LOOKUP_BYTE_LIMIT = 32 * 1024 * 1024
 
 
 def table_path(root: str, name: str) -> str:
@@ -114,14 +113,7 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
 
 
 def read_lookup(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a small lookup table, checking that it is small enough to broadcast.
-
-    Lookups are a few kilobytes; one that grew past the limit is refused
-    rather than broadcast to every executor.
-    """
+    """Read one of the lookup tables."""
     if name not in LOOKUPS:
         raise ValueError(f"{name} is not a lookup table")
-    size = stored_bytes(spark, table_path(root, name))
-    if size > LOOKUP_BYTE_LIMIT:
-        raise ValueError(f"lookup {name} is {size} bytes, above {LOOKUP_BYTE_LIMIT}")
     return read_delivered(spark, root, name)

@@ -62,3 +62,12 @@ def test_means_leave_out_missing_amounts(spark):
                            (A.most_active_customers, "avg_amount_per_transaction")):
         assert [r[column] for r in report(customers, orders, lines).collect()] == [10.0], report.__name__
     assert A.monthly_sales(orders, lines).first().avg_transaction_amount == 10.0
+
+
+def test_lines_of_two_orders_at_one_position_count_once(spark):
+    customers = spark.createDataFrame([("C1", "Italy", 1)], "customer_id string, country string, source_id int")
+    orders = spark.createDataFrame([("O1", "C1"), ("O2", "C1")], "order_id string, customer_id string")
+    lines = spark.createDataFrame([("O1", 4.0, 0, 0), ("O2", 6.0, 0, 0), ("O2", 5.0, 0, 1)],
+                                  "order_id string, total_amount double, batch_id int, line_no int")
+    row = A.country_receipts(customers, orders, lines).first()
+    assert (row.total_orders, row.total_transactions, row.avg_receipt_amount) == (2, 2, 5.0)

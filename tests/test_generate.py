@@ -105,3 +105,13 @@ def test_contact_duplicates_get_other_country_labels(spark, sf001):
         subset=["country", "original"])
     # 30% are written again, a third of them in the same form; some forms coincide.
     assert 0.08 < (copies.country != copies.original).mean() < 0.28
+
+
+def test_number_of_load_batches_is_set_by_the_caller(spark):
+    for n in (3, 50, 1001):
+        rows = G._in_batches(spark.range(n).withColumnRenamed("id", "key"), ["key"], 7).orderBy("key").collect()
+        sizes = {}
+        for r in rows:
+            assert r.line_no == sizes.get(r.batch_id, 0)
+            sizes[r.batch_id] = r.line_no + 1
+        assert len(sizes) == min(n, 7) and max(sizes.values()) - min(sizes.values()) <= 1

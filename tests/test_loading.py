@@ -144,6 +144,29 @@ def test_rows_without_log_entry_stay_hidden(spark, sf001, scratch_dir):
     assert _snapshot(spark, store)["customers"] == _snapshot(spark, full)["customers"]
 
 
+def test_crash_loses_one_group_of_batches(spark, sf001, scratch_dir, monkeypatch):
+    c = read_delivered(spark, sf001, "customers")
+    store, full = os.path.join(scratch_dir, "store"), os.path.join(scratch_dir, "full")
+    commit, calls = L._commit, []
+
+    def fails_third_time(*args):
+        calls.append(1)
+        if len(calls) == 3:
+            raise OSError("disk lost")
+        commit(*args)
+
+    monkeypatch.setattr(L, "_commit", fails_third_time)
+    with pytest.raises(OSError):
+        L.load_customer_batches(spark, c, store)
+    monkeypatch.undo()
+    done = {r.batch_id for r in L.read_log(spark, store, "customers").collect()}
+    every = sorted(r.batch_id for r in c.select("batch_id").distinct().collect())
+    assert done == set(every[:len(done)]) and 0 < len(done) < len(every)
+    L.load_customer_batches(spark, c, store)
+    L.load_customer_batches(spark, c, full)
+    assert _snapshot(spark, store) == _snapshot(spark, full)
+
+
 def sequential_reload(df: pd.DataFrame) -> dict[tuple[str, str], int]:
     cols = L.CUSTOMER_COLUMNS
     stored: dict[str, tuple] = {}

@@ -298,3 +298,19 @@ def test_products_and_prices(spark, sf01):
     f = priced.order_id.str[1:].astype(int).lt(500).map({True: 0.5, False: 1.0})
     ratio = priced.unit_price.astype(float) / f
     assert (ratio >= priced.min_price - 0.02).all() and (ratio <= priced.max_price + 0.02).all()
+
+
+def test_price_factor_needs_one_known_buyer(spark):
+    orders = spark.createDataFrame([("O1", "C1"), ("O2", "C1"), ("O2", "C2"), ("O3", "C3"), ("O4", None), ("O5", "C9")],
+                                   "order_id string, customer_id string")
+    truth = spark.createDataFrame([("C1", "Italy"), ("C2", "Italy"), ("C3", "Atlantis")],
+                                  "customer_id string, true_country string")
+    profiles = spark.createDataFrame([("Italy", 1.2)], "country string, price_factor double")
+    factors = X.order_price_factors(orders, truth, profiles)
+    assert [tuple(r) for r in factors.collect()] == [("O1", 1.2)]
+    # Two buyers, an unknown country, no buyer and an order without a row all price at factor 1.
+    lines = spark.createDataFrame([(o, 2.0, 2.0, 3, 0, i) for i, o in enumerate(["O1", "O2", "O3", "O4", "O7"])],
+                                  "order_id string, min_price double, max_price double, new_quantity int, "
+                                  "batch_id int, line_no int")
+    priced = {r.order_id: float(r.unit_price) for r in X.price_lines(lines, factors, SEED).collect()}
+    assert priced == {"O1": 2.4, "O2": 2.0, "O3": 2.0, "O4": 2.0, "O7": 2.0}
