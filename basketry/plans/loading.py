@@ -30,6 +30,7 @@ import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,6 +64,11 @@ def _any(conds: Iterable[Column]) -> Column:
 # store access
 
 
+def _nothing(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so joins with it vanish."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def data_path(store: str, table: str) -> str:
     return f"{store.rstrip('/')}/{table}/data"
 
@@ -75,7 +81,7 @@ def read_log(spark: SparkSession, store: str, table: str) -> DataFrame:
     """Outcome rows of every committed batch of a table (empty before the first)."""
     path = log_path(store, table)
     if not path_has_data(spark, path):
-        return spark.createDataFrame([], LOG_SCHEMA)
+        return _nothing(spark, LOG_SCHEMA)
     return spark.read.schema(LOG_SCHEMA).parquet(f"{path}/*")
 
 
@@ -85,7 +91,7 @@ def read_stored(spark: SparkSession, store: str, table: str) -> DataFrame:
     log = read_log(spark, store, table)
     path = data_path(store, table)
     if not path_has_data(spark, path):
-        return spark.createDataFrame([], schema)
+        return _nothing(spark, schema)
     committed = log.where("accepted").select(F.col("batch_id").alias("load_batch"))
     full = T.StructType(list(schema.fields) + [T.StructField("load_batch", T.IntegerType())])
     rows = spark.read.schema(full).option("basePath", path).parquet(path)
@@ -144,8 +150,11 @@ def _shared_key_pairs(rows: DataFrame, key: str) -> list[tuple[int, int]]:
 
 
 def _of_batches(rows: DataFrame, ids: list[int]) -> DataFrame:
-    """The rows of some batches; the range of their numbers reaches the scan."""
-    chosen = rows.sparkSession.createDataFrame([(i,) for i in ids], "batch_id int")
+    """The rows of some batches; the range of their numbers reaches the scan.
+
+    The ids go in as an Arrow table, whose size Spark knows when it picks the join.
+    """
+    chosen = rows.sparkSession.createDataFrame(pa.table({"batch_id": pa.array(ids, pa.int32())}))
     if ids:
         rows = rows.where(F.col("batch_id").between(min(ids), max(ids)))
     return rows.join(chosen, "batch_id", "left_semi")
@@ -196,7 +205,7 @@ def _pending(spark: SparkSession, store: str, table: str, delivered: DataFrame,
 
 
 def load_customer_batches(spark: SparkSession, delivered: DataFrame, store: str,
-                          stop_after: int | None = None, commits: int = 4) -> DataFrame:
+                          stop_after: int | None = None, commits: int = 3) -> DataFrame:
     """Append customer batches in batch order, rejecting any batch with a NULL
     id, name, surname or source_id, an id over 10 characters, an id twice in
     the batch, or an id already stored by an accepted batch.
@@ -240,7 +249,7 @@ def customer_report(spark: SparkSession, store: str) -> DataFrame:
 
 
 def load_order_batches(spark: SparkSession, delivered: DataFrame, store: str,
-                       stop_after: int | None = None, commits: int = 4) -> DataFrame:
+                       stop_after: int | None = None, commits: int = 3) -> DataFrame:
     """Append order batches, converting dates, rejecting any batch with a NULL
     required value, an order_id over 15 characters, a date that is not a real
     yyyy-MM-dd day, an order_id twice in the batch or already stored, or a
@@ -318,7 +327,7 @@ def number_lines(rows: DataFrame, offsets: DataFrame, bucket_size: int = 1 << 16
 
 
 def load_line_batches(spark: SparkSession, delivered: DataFrame, store: str,
-                      stop_after: int | None = None, commits: int = 4) -> DataFrame:
+                      stop_after: int | None = None, commits: int = 3) -> DataFrame:
     """Append order-line batches with one transaction-id sequence, prices as
     DECIMAL(10,2), rejecting any batch with a NULL required value, a price
     that does not fit DECIMAL(10,2) after rounding half up, or an order_id
@@ -348,8 +357,9 @@ def load_line_batches(spark: SparkSession, delivered: DataFrame, store: str,
     outcomes = _decide(facts, [], total, start_id=next_id)
 
     def rows_of(accepted: list[dict]) -> DataFrame:
-        offsets = spark.createDataFrame([(o["batch_id"], o["first_transaction_id"]) for o in accepted],
-                                        "batch_id int, first_transaction_id long")
+        offsets = spark.createDataFrame(pa.table({
+            "batch_id": pa.array([o["batch_id"] for o in accepted], pa.int32()),
+            "first_transaction_id": pa.array([o["first_transaction_id"] for o in accepted], pa.int64())}))
         numbered = number_lines(
             _of_batches(pending, [o["batch_id"] for o in accepted])
             .select("batch_id", "line_no", "order_id", "product", "quantity",
