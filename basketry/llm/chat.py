@@ -74,10 +74,11 @@ def best_branches(spark: SparkSession, replies: DataFrame, branches: int = 1) ->
         jumps.append(state.where("up is not null").select("tree_id", "node_id", "up"))
         above = state.select("tree_id", F.col("node_id").alias("up"), F.col("up").alias("next"),
                              F.col("total").alias("more"), F.col("depth").alias("higher"))
-        state = stored(spark, state.join(above, ["tree_id", "up"], "left").select(
-            "tree_id", "node_id", F.col("next").alias("up"),
-            (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-            (F.col("depth") + F.coalesce("higher", F.lit(0))).alias("depth")), "replies")
+        # Replies that have reached their root keep their totals and join no more.
+        climbed = state.where("up is not null").join(above, ["tree_id", "up"]).select(
+            "tree_id", "node_id", F.col("next").alias("up"), (F.col("total") + F.col("more")).alias("total"),
+            (F.col("depth") + F.col("higher")).alias("depth"))
+        state = stored(spark, state.where("up is null").unionByName(climbed), "replies")
         reach *= 2
 
     order = Window.partitionBy("tree_id").orderBy(F.desc(F.col("total") / F.col("depth")), F.desc("depth"), "node_id")
