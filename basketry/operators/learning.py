@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from basketry.functions.dates import mixed_birth_date
 from basketry.operators.countries import canonical_labels
-from basketry.operators.matching import duplicate_candidate_pairs
+from basketry.operators.matching import duplicate_candidate_pairs, duplicate_key_members
+from basketry.session import written
 from basketry.sources.raw import read_delivered, read_lookup
 
 # ---------------------------------------------------------------------------
@@ -277,3 +278,40 @@ def learn_duplicate_matcher_job(spark: SparkSession, root: str) -> DataFrame:
     return learn_duplicate_matcher(read_delivered(spark, root, "customers"),
                                    read_delivered(spark, root, "customer_truth"),
                                    read_lookup(spark, root, "country_profiles"))
+
+
+# ---------------------------------------------------------------------------
+# duplicate_member_scores
+
+
+def duplicate_member_scores(customers: DataFrame, truth: DataFrame, profiles: DataFrame, seed: int = 42) -> DataFrame:
+    """How likely each id is the same person as the smallest id of a key it shares.
+
+    A key is an email, a phone or a full name.  Each id meets one
+    representative per key, so candidates grow in line with the records, not
+    with the square of a key's group.  A pair is positive when both ids have the
+    same original in ``truth``.  Pairs touching a hash-chosen fifth of the
+    originals are held out; boosted trees learn from the other labelled pairs
+    and score all.  Returns customer_id, representative_id, score and held_out.
+    """
+    linked = duplicate_key_members(customers).where("customer_id <> first_id")
+    pairs = linked.groupBy(F.col("customer_id").alias("id_a"), F.col("first_id").alias("id_b")).agg(
+        *(F.bool_or(F.col("kind") == kind).alias(f"by_{kind}") for kind in ("email", "phone", "name")))
+    features = pair_features(pairs, _row_profiles(customers, profiles))
+    origin = truth.select("customer_id", F.coalesce("duplicate_of", "customer_id").alias("origin"))
+    for side in "ab":
+        features = features.join(origin.select(F.col("customer_id").alias(f"id_{side}"), F.col("origin").alias(f"origin_{side}")), f"id_{side}", "left")
+    data = written(features.select(
+        "id_a", "id_b", *MATCH_FEATURES, (F.col("origin_a") == F.col("origin_b")).cast("double").alias("label"),
+        (held_out(F.coalesce("origin_a", "id_a")) | held_out(F.coalesce("origin_b", "id_b"))).alias("held_out")), "member-pairs")
+    model = Pipeline(stages=[
+        VectorAssembler(inputCols=MATCH_FEATURES, outputCol="features"),
+        GBTClassifier(featuresCol="features", labelCol="label", maxIter=30, maxDepth=4, seed=seed),
+    ]).fit(data.where("label is not null and not held_out"))
+    return model.transform(data).select(F.col("id_a").alias("customer_id"), F.col("id_b").alias("representative_id"),
+                                        vector_to_array("probability")[1].alias("score"), "held_out")
+
+
+def duplicate_member_scores_job(spark: SparkSession, root: str) -> DataFrame:
+    return duplicate_member_scores(read_delivered(spark, root, "customers"), read_delivered(spark, root, "customer_truth"),
+                                   read_lookup(spark, root, "country_profiles"))

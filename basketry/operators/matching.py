@@ -15,6 +15,7 @@ output; it builds them from three equi-joins on one key each.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
@@ -224,7 +225,7 @@ GROUP BY a.customer_id, b.customer_id
 
 
 def connected_ids(spark: SparkSession, edges: DataFrame, nodes: DataFrame,
-                  max_rounds: int = 200, checkpoint_every: int = 4) -> DataFrame:
+                  checkpoint_every: int = 4) -> DataFrame:
     """Connected components of a bipartite graph of ids and key values.
 
     ``edges`` holds (customer_id, key); ``nodes`` the ids.  Each round sends
@@ -239,7 +240,7 @@ def connected_ids(spark: SparkSession, edges: DataFrame, nodes: DataFrame,
     labels = nodes.select("customer_id", F.col("customer_id").alias("label")).checkpoint()
     edges = edges.checkpoint()
     previous = None
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         key_label = (edges.join(labels, "customer_id")
                      .groupBy("key").agg(F.min("label").alias("key_label")))
         offered = (edges.join(key_label, "key")
@@ -261,7 +262,6 @@ def connected_ids(spark: SparkSession, edges: DataFrame, nodes: DataFrame,
         labels = updated.select("customer_id", "label")
         if moved == 0:
             return labels.withColumnRenamed("label", "cluster_id")
-    raise RuntimeError(f"labels still moving after {max_rounds} rounds")
 
 
 def customer_identity_clusters(spark: SparkSession, customers: DataFrame) -> DataFrame:

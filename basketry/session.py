@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app: str = "basketry",
@@ -58,3 +58,12 @@ def fresh_folder(spark: SparkSession, tag: str) -> str:
     import uuid
 
     return f"{checkpoint_root(spark).rstrip('/')}/{tag}-{uuid.uuid4().hex[:12]}"
+
+
+def written(frame: DataFrame, tag: str) -> DataFrame:
+    """Write ``frame`` to a new folder under the shared checkpoint root and read
+    it back, so that later steps neither compute it again nor depend on the
+    executors that did."""
+    path = fresh_folder(frame.sparkSession, tag)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
