@@ -36,6 +36,8 @@ class WaveletMatrix:
 
     @classmethod
     def build(cls, values: np.ndarray, levels: int = 16) -> "WaveletMatrix":
+        """One plane per bit: ``levels`` of them, or more if a value needs them."""
+        levels = max(levels, int(values.max(initial=0)).bit_length())
         planes, ranks = [], []
         for level in reversed(range(levels)):
             bits = (values >> level & 1).astype(bool)
@@ -44,7 +46,8 @@ class WaveletMatrix:
                 if len(packed) else np.zeros(0, np.int64)
             planes.append(packed.tobytes())
             ranks.append(np.concatenate(([0], np.cumsum(ones))).astype("<u4").tobytes())
-            values = np.concatenate((values[~bits], values[bits]))
+            # Numpy takes numbered places several times faster than marked ones.
+            values = np.concatenate((values[np.flatnonzero(~bits)], values[np.flatnonzero(bits)]))
         return cls(len(values), planes, ranks)
 
     def values(self) -> np.ndarray:
@@ -52,10 +55,10 @@ class WaveletMatrix:
         out = np.zeros(self.size, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for level, plane in enumerate(reversed(self.planes)):
             bits = np.unpackbits(np.frombuffer(plane, np.uint8), count=self.size, bitorder="little").view(bool)
-            before, zeros = out, self.size - int(np.count_nonzero(bits))
-            out = np.empty_like(before)
-            out[~bits] = before[:zeros]
-            out[bits] = before[zeros:] | (1 << level)
+            zeros, ones = np.flatnonzero(~bits), np.flatnonzero(bits)
+            before, out = out, np.empty_like(out)
+            out[zeros] = before[:len(zeros)]
+            out[ones] = before[len(zeros):] | (1 << level)
         return out
 
     def _ones(self, level: int, end: int) -> int:
@@ -92,6 +95,8 @@ class WaveletMatrix:
 
     def _range(self, value: int, end: int) -> tuple[int, int]:
         """Where the occurrences of ``value`` before ``end`` lie after the last plane."""
+        if value >> len(self.planes):
+            return 0, 0
         first = 0
         for level in range(len(self.planes)):
             a, b = self._ones(level, first), self._ones(level, end)
@@ -155,7 +160,9 @@ def write_token_files(spark: SparkSession, docs: DataFrame, tokenizer_file: str,
         for rows, texts in text_slices(batches, max_bytes=4 << 20):
             encoded = encoder.encode([t.decode("utf-8", "replace") for t in texts])
             for doc_id, data in zip(rows.column("doc_id").to_pylist(), encoded):
-                values = np.frombuffer(data + end, "<u4").astype(np.uint16)
+                values = np.frombuffer(data + end, "<u4")
+                if values.max() < 1 << 16:
+                    values = values.astype(np.uint16)
                 if tokens and held + len(values) > shard_tokens:
                     yield close()
                     part, ids, tokens, held = part + 1, [], [], 0

@@ -160,3 +160,20 @@ def test_token_files_round_trip(spark):
         start += len(ids)
     empty = token_files.write_token_files(spark, docs.limit(0), BYTE_FILE)
     assert token_files.read_token_files(spark, empty).count() == 0
+
+
+def test_plain_words_never_reach_the_library():
+    for file in (WORD_FILE, BYTE_FILE):
+        with open(file, encoding="utf-8") as f:
+            encoder = PieceEncoder(f.read())
+        encoder.known, texts = {}, [" straightforwardly ÉTÉ über, naïveté... (Ça) Xylophones!", "a" * 48 + " " + "b" * 49]
+        expected = [np.array(encoder.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+        assert encoder.encode(texts) == expected
+        assert {piece.strip() for piece in encoder.known} == {"(Ça)", "b" * 49}
+
+
+def test_wavelet_matrix_holds_ids_beyond_sixteen_bits():
+    values = np.array([70_000, 1, 65_536, 70_000, 200_000, 0], np.uint32)
+    matrix = WaveletMatrix.build(values)
+    assert matrix.values().tolist() == [matrix.access(i) for i in range(6)] == values.tolist()
+    assert (matrix.count(70_000), matrix.count(4_464), matrix.count(1 << 20), matrix.locate(70_000, 1)) == (2, 0, 0, 3)
