@@ -229,14 +229,16 @@ def one_per_group(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The documents without their near-duplicates: of each group the one with
     the smallest doc_id stays, with all its columns.  If that id is repeated,
     one of its rows stays.  Rows without doc_id all stay."""
-    groups = near_duplicates(spark, docs)
-    kept = stored(spark, groups.where("doc_id = component_id").groupBy("doc_id")
-                  .agg(F.count(F.lit(1)).alias("_copies")), "kept-ids")
-    first = docs.join(kept, "doc_id")
-    single = first.where("_copies = 1").drop("_copies")
-    repeated = first.where("_copies > 1").drop("_copies").dropDuplicates(["doc_id"])
-    return (single.select(docs.columns).union(repeated.select(docs.columns))
-            .union(docs.where("doc_id is null")))
+    per_id = near_duplicates(spark, docs).where("doc_id is not null").groupBy("doc_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.bool_or(F.col("doc_id") == F.col("component_id")).alias("stays"))
+    # Only ids that lose rows are joined: they are few, and while Spark finds them
+    # small enough to broadcast, the texts are filtered where they are read.
+    losing = stored(spark, per_id.where("rows > 1 or not stays"), "losing-ids")
+    out = docs.join(losing.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    repeated = losing.where("stays").select("doc_id")
+    if repeated.isEmpty():
+        return out
+    return out.union(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns))
 
 
 def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
