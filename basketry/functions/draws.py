@@ -8,6 +8,8 @@ partitioning, and each decision (its tag) is independent of the others.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,14 +41,21 @@ def chance(p: float, seed: int, tag: str, *keys) -> Column:
     return uniform(seed, tag, *keys) < F.lit(float(p))
 
 
+# Up to this many values are compared one after another; longer lists are looked up.
+COMPARED = 200
+
+
 def weighted_choice(values: list, weights: list[float], u: Column) -> Column:
-    """The value whose normalised cumulative weight interval holds u in [0, 1).
+    """The value that falls to u in [0, 1), each by its share of all weights.
 
-    ``values`` and ``weights`` are small literal lists (a lookup of checked
-    size); zero weights are never chosen.
+    ``values`` and ``weights`` are lists that fit into a plan; values with zero
+    weight are never chosen.  Every draw from a long list takes the same few
+    steps, whatever its length.
     """
     pairs = [(v, float(w)) for v, w in zip(values, weights) if w and w > 0]
     total = sum(w for _, w in pairs)
+    if len(pairs) > COMPARED:
+        return _looked_up(pairs, total, u)
     expr = None
     acc = 0.0
     for v, w in pairs[:-1]:
@@ -54,3 +63,23 @@ def weighted_choice(values: list, weights: list[float], u: Column) -> Column:
         expr = F.when(u < F.lit(acc), F.lit(v)) if expr is None else expr.when(u < F.lit(acc), F.lit(v))
     last = F.lit(pairs[-1][0])
     return last if expr is None else expr.otherwise(last)
+
+
+def _looked_up(pairs: list[tuple], total: float, u: Column) -> Column:
+    """Walker's alias method: n slots of equal size, each shared by at most two
+    values, so u names a slot and its place inside the slot names the value."""
+    n = len(pairs)
+    share = [w * n / total for _, w in pairs]
+    slots = [[v, 1.0, v] for v, _ in pairs]
+    small, large = ([i for i in range(n) if (share[i] < 1) == low] for low in (True, False))
+    while small and large:
+        i, j = small.pop(), large[-1]
+        slots[i][1:] = share[i], pairs[j][0]
+        share[j] -= 1 - share[i]
+        if share[j] < 1:
+            small.append(large.pop())
+    kind = {str: "string", int: "int", float: "double"}[type(pairs[0][0])]
+    # One text that Spark parses while it plans, instead of a plan node for each value.
+    table = F.from_json(F.lit(json.dumps([dict(zip("vpo", slot)) for slot in slots])), f"array<struct<v:{kind},p:double,o:{kind}>>")
+    slot = F.get(table, F.floor(u * n).cast("int"))
+    return F.when(u * n - F.floor(u * n) < slot["p"], slot["v"]).otherwise(slot["o"])

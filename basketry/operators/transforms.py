@@ -63,8 +63,8 @@ def _map_literal(d: dict[str, str]) -> Column:
     return F.create_map(*items)
 
 
-def _small(df: DataFrame, limit: int = 10_000) -> list:
-    """Rows of a lookup whose size was checked when it was read."""
+def _small(df: DataFrame, limit: int = 1_000_000) -> list:
+    """Rows of a lookup that becomes part of the plan; its size is checked."""
     rows = df.limit(limit + 1).collect()
     if len(rows) > limit:
         raise ValueError("lookup too large to inline")
@@ -181,21 +181,11 @@ def inject_typos(df: DataFrame, col: str, seed: int, p: float = 0.2, key: str =
     return df.withColumn(col, typo_expr(col, p, seed, key))
 
 
-def forced_typo_expr(col: str, seed: int, key: str, tag: str | None = None) -> Column:
-    t = tag or f"force:{col}"
-    text = F.col(col)
-    tried = _typo_attempt(text, seed, t, F.col(key))
-    n = F.length(text)
-    at = below(F.greatest(n, F.lit(1)), seed, f"{t}:double", key) + 1
-    doubled = F.concat(F.substring(text, F.lit(1), at), F.substring(text, at, n))
-    return F.when(tried != text, tried).otherwise(doubled)
-
-
 def with_forced_typo(df: DataFrame, col: str, seed: int, key: str, tag: str | None = None,
                      apply: Column | None = None) -> DataFrame:
-    """``forced_typo_expr`` with the edit attempt held in a column first, so
-    the attempt is computed once rather than once for the test and once for
-    the result.  ``apply`` limits the edit to rows where it is true."""
+    """Change every text by one typo.  The drawn edit is held in a column first,
+    so that it is computed once rather than once for the test and once for the
+    result.  ``apply`` limits the edit to rows where it is true."""
     t = tag or f"force:{col}"
     text = F.col(col)
     n = F.length(text)
