@@ -12,11 +12,12 @@ How the work is split:
   share a key -- at most (batches^2)/2 rows, independent of table size.
 * The driver walks batches in order over that small table: a batch is
   accepted if it is clean and shares no key with an earlier accepted batch.
-* Batches are committed in a few groups: one job writes a group's accepted
-  rows, partitioned by batch, and then its outcomes are appended to a log.  Readers only see batches in
-  the log, so a stop between the data write and the log write shows nothing
-  half-written, and a rerun rewrites those batches (dynamic partition
-  overwrite) and continues after the last committed batch.
+* Accepted rows are prepared once and committed in a few groups of batches:
+  one job copies a group's rows into the table, partitioned by batch, and then
+  its outcomes are appended to a log.  Readers only see batches in the log, so
+  a stop between the data write and the log write shows nothing half-written,
+  and a rerun rewrites those batches (dynamic partition overwrite) and
+  continues after the last committed batch.
 
 Store layout under ``store``::
 
@@ -37,6 +38,7 @@ from pyspark.sql import types as T
 
 from basketry.functions.dates import strict_iso_date
 from basketry.functions.money import fits_decimal_10_2, round_half_up
+from basketry.session import checkpoint_root, fresh_folder
 from basketry.sources.raw import read_delivered
 from basketry.sources.store import CUSTOMERS, ORDERS, TRANSACTIONS, path_has_data
 
@@ -160,16 +162,17 @@ def _of_batches(rows: DataFrame, ids: list[int]) -> DataFrame:
     return rows.join(chosen, "batch_id", "left_semi")
 
 
+def _by_batch(rows: DataFrame) -> DataFrame:
+    """Rows gathered by batch, a large batch split over several tasks, so that
+    tasks write neither many small files nor a whole hot batch."""
+    return rows.hint("rebalance", "load_batch")
+
+
 def _commit(spark: SparkSession, store: str, table: str, rows: DataFrame | None,
             outcomes: list[dict]) -> None:
-    """Write the accepted rows (one job, partitioned by batch), then the log.
-
-    Rows are gathered by batch first, and a large batch is split over several
-    tasks, so that tasks write neither many small files nor a whole hot batch.
-    """
+    """Write the accepted rows (one job, partitioned by batch), then the log."""
     if rows is not None:
-        (rows.hint("rebalance", "load_batch")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("load_batch").parquet(data_path(store, table)))
     if outcomes:
         log = spark.createDataFrame([tuple(o[f.name] for f in LOG_SCHEMA) for o in outcomes], LOG_SCHEMA)
@@ -180,12 +183,24 @@ def _commit(spark: SparkSession, store: str, table: str, rows: DataFrame | None,
 def _commit_groups(spark: SparkSession, store: str, table: str, outcomes: list[dict],
                    rows_of: Callable[[list[dict]], DataFrame], commits: int) -> None:
     """Commit the decided batches in ``commits`` groups of consecutive batches,
-    so that a crash loses the work of one group only."""
+    so that a crash loses the work of one group only.
+
+    With several groups the accepted rows are prepared once, in a shared folder
+    by batch, from which each group reads only its own batches.  The delivery
+    is thus read equally often for any number of groups.
+    """
     size = max(1, -(-len(outcomes) // commits))
+    accepted = [o for o in outcomes if o["accepted"]]
+    if not accepted or len(outcomes) <= size:
+        _commit(spark, store, table, _by_batch(rows_of(accepted)) if accepted else None, outcomes)
+        return
+    rows, path = rows_of(accepted), fresh_folder(spark, f"prepared-{table}")
+    _by_batch(rows).write.partitionBy("load_batch").parquet(path)
+    prepared = spark.read.schema(rows.schema).parquet(path)
     for start in range(0, len(outcomes), size):
         group = outcomes[start:start + size]
-        accepted = [o for o in group if o["accepted"]]
-        _commit(spark, store, table, rows_of(accepted) if accepted else None, group)
+        ids = [o["batch_id"] for o in group if o["accepted"]]
+        _commit(spark, store, table, prepared.where(F.col("load_batch").between(min(ids), max(ids))) if ids else None, group)
 
 
 def _pending(spark: SparkSession, store: str, table: str, delivered: DataFrame,
@@ -458,15 +473,11 @@ def _tables(spark: SparkSession, root: str):
 
 
 def load_customer_batches_job(spark: SparkSession, root: str) -> DataFrame:
-    from basketry.session import fresh_folder
-
     return load_customer_batches(spark, read_delivered(spark, root, "customers"),
                                  fresh_folder(spark, "store"))
 
 
 def load_order_batches_job(spark: SparkSession, root: str) -> DataFrame:
-    from basketry.session import fresh_folder
-
     store = fresh_folder(spark, "store")
     c, o, _ = _tables(spark, root)
     load_customer_batches(spark, c, store)
@@ -474,8 +485,6 @@ def load_order_batches_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_line_batches_job(spark: SparkSession, root: str) -> DataFrame:
-    from basketry.session import fresh_folder
-
     store = fresh_folder(spark, "store")
     c, o, t = _tables(spark, root)
     load_customer_batches(spark, c, store)
@@ -485,8 +494,6 @@ def load_line_batches_job(spark: SparkSession, root: str) -> DataFrame:
 
 def resume_interrupted_load_job(spark: SparkSession, root: str) -> DataFrame:
     """Stops the first run in the middle of the order load, then resumes."""
-    from basketry.session import fresh_folder
-
     c, o, t = _tables(spark, root)
     middle = o.agg(F.percentile_approx("batch_id", 0.5)).first()[0]
     return resume_interrupted_load(spark, c, o, t, fresh_folder(spark, "store"),
@@ -566,16 +573,12 @@ def idempotent_reload(spark: SparkSession, delivered: DataFrame, store: str) ->
 
 
 def idempotent_reload_job(spark: SparkSession, root: str) -> DataFrame:
-    from basketry.session import checkpoint_root, fresh_folder
-
     checkpoint_root(spark)
     return idempotent_reload(spark, read_delivered(spark, root, "customers"), fresh_folder(spark, "reload"))
 
 
 def batch_missing_orders_job(spark: SparkSession, root: str) -> DataFrame:
     """Up to five order ids per rejected line batch that no stored order carries."""
-    from basketry.session import fresh_folder
-
     store = fresh_folder(spark, "store")
     c, o, t = _tables(spark, root)
     load_customer_batches(spark, c, store)
