@@ -14,18 +14,29 @@ BLANK = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 MARKS = "[!?~^_=+{}]"
 
-# Common function words of English, German, French and Spanish.
+# Common function words of languages in Latin letters: English, German, French,
+# Spanish, Italian, Portuguese, Dutch, Polish, Czech, Swedish, Turkish, Indonesian.
 STOP_WORDS = (
     "the of and to in a is that for it was on are as with be by this at from or an not "
     "der die das und ist in den von zu mit für auf ein eine nicht des dem im sich "
     "le la les de des du un une et est en que qui dans pour pas au sur avec "
-    "el los las que y en un una por con para es no se del al lo su como más"
+    "el los las que y en un una por con para es no se del al lo su como más "
+    "il di che è per non sono della "
+    "o os do da em um uma não com "
+    "het een van dat niet zijn voor "
+    "i w na z nie się że jest "
+    "a v se že je s na "
+    "och att det som på är av "
+    "ve bir bu da de için ile "
+    "yang dan di ini itu dengan untuk"
 )
+# Letters and marks of all other scripts, for which there are no stop words.
+OTHER_LETTERS = r"[\p{L}\p{M}&&[^\p{IsLatin}]]"
 
 
 class Rule(NamedTuple):
-    """A document passes when ``low <= metric <= high``; texts of fewer than
-    ``from_words`` words are exempt."""
+    """A document passes when ``low <= metric <= high`` or the metric is NULL;
+    texts of fewer than ``from_words`` words are exempt."""
 
     metric: str
     low: float
@@ -106,15 +117,21 @@ def verdict(text: Column, rules: tuple[Rule, ...] = RULES, min_words: int = 20,
     ``min_words`` words or with more than ``max_repeat_percent`` percent of
     their words in repeated 8-word windows.  ``kept`` is true for the others
     if they pass every rule; ``failed_rules`` names the rules they break.
-    Null and empty texts fail the base.
+    Null and empty texts fail the base.  Texts mostly in other than Latin
+    letters have no stop-word share, so that rule does not touch them.
     """
+    text = F.coalesce(text, F.lit(""))
+
     def judged(m: Column) -> Column:
         words = F.greatest(m["n_words"], F.lit(1))
+        # Letters are only counted in texts with few stop words.
+        latin = (20 * m["n_stop_words"] > m["n_words"]) | (
+            2 * (F.length(text) - F.length(F.regexp_replace(text, OTHER_LETTERS, ""))) <= m["word_chars"])
         metrics = {
             "mean_word_chars": m["word_chars"] / words,
             "symbols_per_word": m["n_symbols"] / words,
             "marks_per_word": m["n_marks"] / words,
-            "stop_word_share": m["n_stop_words"] / words,
+            "stop_word_share": F.when(latin, m["n_stop_words"] / words),
             "dup_line_share": m["n_dup_lines"] / F.greatest(m["n_lines"], F.lit(1)),
         }
         failed = F.array_compact(F.array(*[
@@ -126,7 +143,7 @@ def verdict(text: Column, rules: tuple[Rule, ...] = RULES, min_words: int = 20,
         return F.struct(*[m[n].alias(n) for n in names], base_failed.alias("base_failed"),
                         (~base_failed & (F.size(failed) == 0)).alias("kept"), failed.alias("failed_rules"))
 
-    return _let(_counts(F.coalesce(text, F.lit(""))), judged)
+    return _let(_counts(text), judged)
 
 
 def apply_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:

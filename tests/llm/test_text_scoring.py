@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -50,6 +51,21 @@ def test_rules_keep_prose_and_reject_symbols(spark):
     assert quality_rules.keep_passing(docs.limit(0)).count() == 0
 
 
+def test_rules_keep_prose_of_other_languages(spark):
+    # Made-up prose: each sample is one sentence whose words are shuffled over and over.
+    samples = {
+        "pl": "Dzisiaj rano poszliśmy na targ i kupiliśmy chleb, bo w domu nie było nic do jedzenia, a sąsiad z córką czekał w kuchni.",
+        "ru": "Сегодня утром мы пошли на рынок и купили хлеб, потому что дома ничего не было, а сосед ждал нас на кухне (Wi-Fi in a café).",
+        "ar": "ذهبنا هذا الصباح إلى السوق واشترينا الخبز لأن البيت كان خاليا من الطعام وكان الجار ينتظرنا في المطبخ مع ابنته الصغيرة",
+        "hi": "आज सुबह हम बाज़ार गए और रोटी खरीदी क्योंकि घर में खाने के लिए कुछ नहीं था और पड़ोसी रसोई में इंतज़ार कर रहा था",
+        "none": "Stebrol kantur, mipvod gralen dorvik pluntas werdom sikral, jontek burvas limdor fraskon heldip vortun quasdel nimbrok zelfur.",
+    }
+    draw = random.Random(3)
+    rows = [(i, " ".join(" ".join(draw.sample(t.split(), len(t.split()))) for _ in range(8))) for i, t in enumerate(samples.values())]
+    kept = quality_rules.keep_passing(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {list(samples)[r.doc_id] for r in kept} == {"pl", "ru", "ar", "hi"}
+
+
 def test_rules_run_without_python(spark):
     docs = spark.createDataFrame([(1, "a", "b")], DOCS)
     plan = quality_rules.keep_passing(docs)._jdf.queryExecution().executedPlan().toString()
