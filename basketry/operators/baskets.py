@@ -1,10 +1,12 @@
-"""Products bought together."""
+"""Products bought together, and what to offer next."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from basketry.functions.money import round_half_up
+from basketry.session import written
 from basketry.sources.raw import read_delivered
 
 
@@ -50,3 +52,44 @@ WHERE a.support >= 0.01 AND b.support >= 0.01
 
 def basket_affinity_job(spark: SparkSession, root: str) -> DataFrame:
     return basket_affinity(read_delivered(spark, root, "order_lines"))
+
+
+def recommend_products(orders: DataFrame, lines: DataFrame, k: int = 5, min_support: float = 0.01) -> DataFrame:
+    """The ``k`` products that each customer has not bought and that go best
+    with what the customer has bought.
+
+    A candidate's score is the sum of its lift with the customer's products,
+    over the pairs of ``basket_affinity``; ties go to the smaller name.
+    Customers are grouped once, with their distinct products, and keep their
+    place from there on: scores and ranks need no further shuffle while the
+    table of pairs is small enough for Spark to broadcast.
+    """
+    pairs = written(basket_affinity(lines, min_support).select("product_a", "product_b", "lift"), "product-pairs")
+    partners = pairs.select(F.col("product_a").alias("product"), F.col("product_b").alias("candidate"), "lift").union(
+        pairs.select("product_b", "product_a", "lift"))
+    bought = (lines.where("quantity > 0 and product is not null").select("order_id", "product").distinct()
+              .join(orders.select("order_id", "customer_id").distinct(), "order_id")
+              .groupBy("customer_id").agg(F.collect_set("product").alias("products")))
+    scores = (bought.select("customer_id", "products", F.explode("products").alias("product")).join(partners, "product")
+              .where(~F.array_contains("products", F.col("candidate")))
+              .groupBy("customer_id", "candidate").agg(round_half_up(F.sum("lift"), 6).alias("score")))
+    best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "candidate")
+    return scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
+        "customer_id", "rank", F.col("candidate").alias("product"), "score")
+
+
+RECOMMEND_PRODUCTS_SQL = f"""
+WITH pairs AS ({BASKET_AFFINITY_SQL}),
+     partners AS (SELECT product_a AS product, product_b AS candidate, lift FROM pairs
+                  UNION ALL SELECT product_b, product_a, lift FROM pairs),
+     bought AS (SELECT DISTINCT customer_id, product FROM order_lines JOIN shop_orders USING (order_id) WHERE quantity > 0),
+     scores AS (SELECT customer_id, candidate AS product, round(CAST(sum(lift) AS DECIMAL(38,9)), 6)::DOUBLE AS score
+                FROM bought JOIN partners USING (product) GROUP BY ALL),
+     ranked AS (SELECT customer_id, row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product)::INT AS rank, product, score
+                FROM scores ANTI JOIN bought USING (customer_id, product))
+SELECT * FROM ranked WHERE rank <= 5
+"""
+
+
+def recommend_products_job(spark: SparkSession, root: str) -> DataFrame:
+    return recommend_products(read_delivered(spark, root, "shop_orders"), read_delivered(spark, root, "order_lines"))
