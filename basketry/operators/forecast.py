@@ -32,14 +32,14 @@ def daily_units(orders: DataFrame, lines: DataFrame) -> tuple[DataFrame, date |
     """
     days = (orders.select("order_id", strict_iso_date("date").alias("day")).where("day is not null")
             .groupBy("order_id").agg(F.min("day").alias("day")))
-    sales = (lines.select("batch_id", "line_no", "order_id", "product", "quantity").dropDuplicates(["batch_id", "line_no"])
+    sales = (lines.groupBy("batch_id", "line_no").agg(F.max(F.struct("order_id", "product", "quantity")).alias("line")).select("line.*")
              .join(days, "order_id").groupBy(fold(F.col("product")).alias("item"), "day").agg(F.sum("quantity").alias("units")))
     return written(sales, "daily-units"), days.agg(F.max("day")).first()[0]
 
 
-def _mean(history: Column, start: int | Column, weeks: int) -> Column:
+def _mean(history: Column, start: Column, weeks: Column) -> Column:
     """Mean of up to ``weeks`` weeks from place ``start`` on; 0 if there are none."""
-    part = F.slice(history, F.lit(start) + 1, weeks)
+    part = F.slice(history, start + 1, weeks)
     return F.coalesce(F.try_divide(F.aggregate(part, F.lit(0.0), lambda total, x: total + x), F.size(part)), F.lit(0.0))
 
 
@@ -60,14 +60,14 @@ def expected_units(sales: DataFrame, first: date) -> DataFrame:
         "item", F.transform(F.sequence(F.lit(0), "oldest"), lambda age: F.coalesce(F.col("units")[age], F.lit(0.0))).alias("history")),
         "weekly-units")
 
-    def miss(start: int, window: int) -> Column:
-        guess = _mean(F.col("history"), start + HORIZON, window)
-        return F.aggregate(F.slice("history", start + 1, HORIZON), F.lit(0.0), lambda total, x: total + F.abs(x - guess))
-
-    starts = range(0, TRIALS * HORIZON, HORIZON)
-    errors = history.agg(*(F.sum(sum((miss(start, w) for start in starts), F.lit(0.0))).alias(str(w)) for w in WINDOWS)).first().asDict()
-    best = min(WINDOWS, key=lambda w: errors[str(w)] or 0.0)
-    return history.select("item", F.greatest(_mean(F.col("history"), 0, best), F.lit(0.0)).alias("forecast"))
+    trials = F.explode(F.array(*(F.struct(F.lit(start).alias("start"), F.lit(window).alias("window"))
+                                 for start in range(0, TRIALS * HORIZON, HORIZON) for window in WINDOWS)))
+    tried = (history.select("history", trials.alias("trial")).select("history", "trial.*")
+             .withColumn("guess", _mean(F.col("history"), F.col("start") + HORIZON, F.col("window"))))
+    miss = F.aggregate(F.slice("history", F.col("start") + 1, HORIZON), F.lit(0.0), lambda total, x: total + F.abs(x - F.col("guess")))
+    best = tried.groupBy("window").agg(F.sum(miss).alias("error")).orderBy("error", "window").first()
+    window = F.lit(best.window if best else WINDOWS[0])
+    return history.select("item", F.greatest(_mean(F.col("history"), F.lit(0), window), F.lit(0.0)).alias("forecast"))
 
 
 def forecast_product_demand(orders: DataFrame, lines: DataFrame, catalog: DataFrame, out: str) -> DemandForecast:

@@ -35,8 +35,8 @@ def _number(digest: Column, below: int) -> Column:
     return F.conv(F.substring(digest, 1, 15), 16, 10).cast("long") % F.lit(below)
 
 
-def replacement(field: Column, text: Column, attempt: Column, secret: str) -> Column:
-    """The text drawn for ``text`` (without surrounding spaces) in a column.
+def replacement(field: Column, text: Column, digest: Column) -> Column:
+    """The text that ``digest`` draws for ``text`` (without surrounding spaces) in a column.
 
     Ids get A-Z0-9, ten of them for ten characters and sixteen for more.
     Shorter ids keep their length, because spaces around them count when a
@@ -44,7 +44,6 @@ def replacement(field: Column, text: Column, attempt: Column, secret: str) -> Co
     characters.  Emails keep their host, phones become 15 digits, and names 20
     letters.
     """
-    digest = _digest(secret, field, attempt.cast("string"), text)
     letters = F.translate(digest, "0123456789abcdef", "abcdefghijklmnop")
     ten = F.lpad(F.conv(_number(digest, ID_SPACE).cast("string"), 10, 36), 10, "0")
     more = F.lpad(F.conv(F.substring(digest, 41, 7), 16, 36), 6, "0")
@@ -68,7 +67,8 @@ def redrawn(texts: DataFrame, secret: str) -> DataFrame:
     taken = texts.select("field", F.col("text").alias("new"))
     pending, free = texts, None
     for attempt in count():
-        drawn = pending.select("field", "text", replacement(F.col("field"), F.col("text"), F.lit(attempt), secret).alias("new"))
+        drawn = (pending.withColumn("digest", _digest(secret, F.col("field"), F.lit(str(attempt)), F.col("text")))
+                 .select("field", "text", replacement(F.col("field"), F.col("text"), F.col("digest")).alias("new")))
         taken = taken.union(drawn.select("field", "new"))
         clashes = written(taken.groupBy("field", "new").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "taken-texts")
         pending = written(drawn.join(clashes, ["field", "new"], "left_semi").select("field", "text"), "redrawn-texts")
@@ -83,35 +83,39 @@ def _replaced(table: DataFrame, field: str, attempts: DataFrame, secret: str) ->
     """``table`` with the texts of one column replaced; spaces around them stay."""
     again = attempts.where(F.col("field") == field).select(F.col("text").alias("_text"), F.col("attempt").alias("_attempt"))
     text = F.trim(field)
-    new = replacement(F.lit(field), text, F.coalesce("_attempt", F.lit(0)), secret)
-    padded = F.concat(F.regexp_extract(field, "^ *", 0), new, F.regexp_extract(field, " *$", 0))
-    return (table.join(again, text == F.col("_text"), "left")
-            .withColumn(field, F.when(text != "", padded).otherwise(F.col(field))).drop("_text", "_attempt"))
+    attempt = F.coalesce("_attempt", F.lit(0)).cast("string")
+    padded = F.concat(F.regexp_extract(field, "^ *", 0), replacement(F.lit(field), text, F.col("_digest")),
+                      F.regexp_extract(field, " *$", 0))
+    return (table.join(again, text == F.col("_text"), "left").withColumn("_digest", _digest(secret, F.lit(field), attempt, text))
+            .withColumn(field, F.when(text != "", padded).otherwise(F.col(field))).drop("_text", "_attempt", "_digest"))
 
 
-def other_birth_date(written_date: Column, secret: str) -> Column:
-    """Another day of the same year in the same shape; 'N/A' for texts that are no date.
+def _other_birth_dates(customers: DataFrame, secret: str) -> DataFrame:
+    """Birth dates become another day of the same year in the same shape, texts that are no date 'N/A'.
 
     Equal days get equal days whatever their shape.  Days up to the 12th stay
     below it and later ones above, so that a text written month first is still
     read so.
     """
-    day = mixed_birth_date(written_date)
+    old, day = F.col("date_of_birth"), F.col("_day")
+    first, width, place = F.col("_first"), F.col("_width"), F.col("_place")
     late = F.dayofmonth(day) > 12
-    first, width = F.when(late, 13).otherwise(1), F.when(late, 16).otherwise(12)
-    place = (F.month(day) - 1) * width + F.least(F.dayofmonth(day), F.lit(28)) - first
     step = F.conv(F.substring(_digest(secret, F.lit("date_of_birth"), day.cast("string")), 1, 7), 16, 10).cast("int")
-    moved = (place + 1 + step % (width * 12 - 1)) % (width * 12)
-    month = F.lpad(F.floor(moved / width + 1).cast("string"), 2, "0")
-    of_month = F.lpad((moved % width + first).cast("string"), 2, "0")
-    year_first = written_date.rlike("^[0-9]{4}")
-    year = F.when(year_first, F.substring(written_date, 1, 4)).otherwise(F.substring(written_date, 7, 4))
-    sign = F.when(written_date.contains("/"), "/").otherwise("-")
-    month_first = (sign == "/") & late & (F.substring(written_date, 4, 2).cast("int") > 12)
-    text = (F.when(year_first, F.concat(year, sign, month, sign, of_month))
-            .when(month_first, F.concat(month, sign, of_month, sign, year))
-            .otherwise(F.concat(of_month, sign, month, sign, year)))
-    return F.when(F.trim(written_date) == "", written_date).when(day.isNotNull(), text).when(written_date.isNotNull(), "N/A")
+    start = (F.month(day) - 1) * width + F.least(F.dayofmonth(day), F.lit(28)) - first
+    year_first = old.rlike("^[0-9]{4}")
+    sign = F.when(old.contains("/"), "/").otherwise("-")
+    month_first = old.contains("/") & (F.substring(old, 1, 2).cast("int") <= 12) & (F.substring(old, 4, 2).cast("int") > 12)
+    month, of_month = F.col("_month"), F.col("_of_month")
+    text = (F.when(year_first, F.concat(F.substring(old, 1, 4), sign, month, sign, of_month))
+            .when(month_first, F.concat(month, sign, of_month, sign, F.substring(old, 7, 4)))
+            .otherwise(F.concat(of_month, sign, month, sign, F.substring(old, 7, 4))))
+    return (customers.withColumn("_day", mixed_birth_date("date_of_birth"))
+            .withColumns({"_first": F.when(late, 13).otherwise(1), "_width": F.when(late, 16).otherwise(12)})
+            .withColumn("_place", (start + 1 + step % (width * 12 - 1)) % (width * 12))
+            .withColumns({"_month": F.lpad(F.floor(place / width + 1).cast("string"), 2, "0"),
+                          "_of_month": F.lpad((place % width + first).cast("string"), 2, "0")})
+            .withColumn("date_of_birth", F.when(F.trim(old) == "", old).when(day.isNotNull(), text).when(old.isNotNull(), "N/A"))
+            .select(customers.columns))
 
 
 def pseudonymize_dataset(customers: DataFrame, orders: DataFrame, lines: DataFrame, secret: str, out: str) -> PseudonymizedTables:
@@ -135,7 +139,7 @@ def pseudonymize_dataset(customers: DataFrame, orders: DataFrame, lines: DataFra
                     .union(orders.select(F.lit("customer_id"), F.trim("customer_id")))
                     .where("text != ''").distinct(), "delivered-texts")
     attempts = redrawn(texts, secret)
-    people = customers.withColumn("date_of_birth", other_birth_date(F.col("date_of_birth"), secret))
+    people = _other_birth_dates(customers, secret)
     for field in REPLACED:
         people = _replaced(people, field, attempts, secret)
     copies = {"customers": (people, customers), "shop_orders": (_replaced(orders, "customer_id", attempts, secret), orders),
