@@ -7,24 +7,23 @@ processes what has landed since the last committed micro-batch and stops, so
 a scheduler can start them after each delivery, and a start after a crash
 resumes from the checkpoint.
 
-Exactly-once output comes from two sinks:
-
-* the Parquet file sink, whose commit log makes a micro-batch's files
-  visible once, for streams that only append rows;
-* ``foreachBatch`` writing each micro-batch's partial aggregate to its own
-  folder, named by the micro-batch id and overwritten on replay, for
-  reports; the report is the sum of the partials, so it is current after
-  every batch and no pair is counted twice.
-
-Joins between streams keep both sides in the state store with no watermark:
-an order may arrive after its lines (or 90 days late) and nothing may be
-dropped for lateness.  State therefore grows with the keys seen; the RocksDB
-state store keeps it on local disk, checkpointed with the query.
+Every micro-batch writes what arrived, and what follows from it, to folders
+named by the micro-batch id and overwritten when it is replayed.  The results
+are therefore current after every batch, and nothing is counted twice.
+
+An order may arrive after its lines (or 90 days late) and nothing may be
+dropped for lateness, so all arrivals are kept.  A micro-batch joins its new
+rows of each table with all rows of the other, and the earlier rows with the
+other's new ones; each pair comes up once.  The arrivals are kept as Parquet
+tables and not in a state store: the joins are ordinary batch joins, whose
+number of tasks follows the data, and reports keep sums per order, not lines.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,19 +34,10 @@ from basketry.functions.money import ratio
 from basketry.operators.analytics import NO_COUNTRY, summarise_order_values
 from basketry.sources.raw import CUSTOMERS, ORDER_LINES, SHOP_ORDERS
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 CUSTOMER_COLUMNS = ["customer_id", "country", "name", "surname", "date_of_birth",
                     "email", "mobile_phone_number", "source_id"]
 
 
-def use_disk_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (on disk) unless a provider is already chosen."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(key, ROCKSDB)
-
-
 def batch_stream(spark: SparkSession, landing: str, schema: T.StructType,
                  files_per_trigger: int = 1) -> DataFrame:
     """A stream over a landing folder partitioned by batch_id."""
@@ -56,19 +46,57 @@ def batch_stream(spark: SparkSession, landing: str, schema: T.StructType,
             .parquet(landing))
 
 
-def _run(query) -> None:
+def _kept(spark: SparkSession, path: str, schema: T.StructType, micro_batch: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of earlier micro-batches and those of this one."""
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField("mb", T.LongType())])).parquet(path)
+    return rows.where(F.col("mb") < micro_batch).drop("mb"), rows.where(F.col("mb") == micro_batch).drop("mb")
+
+
+def _keep(rows: DataFrame, path: str, micro_batch: int) -> tuple[DataFrame, DataFrame]:
+    """Write a micro-batch's rows to ``path/mb=<id>`` and read as ``_kept`` does."""
+    rows.write.mode("overwrite").parquet(f"{path}/mb={micro_batch:012d}")
+    return _kept(rows.sparkSession, path, rows.schema, micro_batch)
+
+
+def _each_micro_batch(spark: SparkSession, streams: dict[str, DataFrame], work: str,
+                      step: Callable[[dict[str, tuple[DataFrame, DataFrame]], int], None]) -> None:
+    """Read some streams together and call ``step(arrived, micro_batch)`` for
+    every micro-batch, with each stream's earlier and new rows by its name.
+
+    The step's frames belong to the caller's session, which plans adaptively;
+    Spark switches that off in the session of a stream.
+    """
+    arrived = f"{work}/arrived"
+    tagged = [frame.select(F.lit(name).alias("table"), F.struct(*frame.columns).alias(name))
+              for name, frame in streams.items()]
+
+    def write(df: DataFrame, micro_batch: int) -> None:
+        df.write.mode("overwrite").partitionBy("table").parquet(f"{arrived}/mb={micro_batch:012d}")
+        found = {}
+        for name, frame in streams.items():
+            schema = T.StructType([T.StructField(name, frame.schema), T.StructField("table", T.StringType())])
+            earlier, new = _kept(spark, arrived, schema, micro_batch)
+            found[name] = tuple(rows.where(F.col("table") == name).select(f"{name}.*") for rows in (earlier, new))
+        step(found, micro_batch)
+
+    query = (reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
+             .writeStream.foreachBatch(write)
+             .option("checkpointLocation", f"{work}/checkpoint")
+             .trigger(availableNow=True).start())
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
-def _partials_sink(path: str, group: list[str], aggs: list):
-    """A foreachBatch function writing each micro-batch's grouped partial
-    aggregate to ``path/mb=<id>``, overwritten if the micro-batch is replayed."""
-    def write(df: DataFrame, batch_id: int) -> None:
-        (df.groupBy(*group).agg(*aggs)
-         .write.mode("overwrite").parquet(f"{path}/mb={batch_id:012d}"))
-    return write
+def _new_pairs(a: tuple[DataFrame, DataFrame], b: tuple[DataFrame, DataFrame], key: str) -> DataFrame:
+    """The joined rows of two tables, (earlier, new) each, with a new row on at least one side."""
+    return a[1].join(b[0].unionByName(b[1]), key).unionByName(a[0].join(b[1], key))
+
+
+def _order_sums(lines: DataFrame) -> DataFrame:
+    """Lines, known amounts and their sum per order."""
+    return lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("n"), F.count("total_amount").alias("n_amounts"),
+                                         F.sum("total_amount").alias("amount"))
 
 
 def _read_partials(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -90,28 +118,21 @@ def stream_drop_resent_customers(spark: SparkSession, customers_landing: str, wo
                                  files_per_trigger: int = 1000) -> DataFrame:
     """Pass each distinct customer record (8 columns, NULLs equal) once.
 
-    The state holds, per record, the smallest batch_id and the times of the
-    first and the latest micro-batch that carried it.  A record is emitted
-    while the two times are equal, that is by its first micro-batch only.
-    Batches land in ascending order, so the emitted batch is the record's
-    first.  Returns the records emitted so far with ``first_batch_id``.
+    A micro-batch emits its records that came in no earlier one.  Batches land
+    in ascending order, so the emitted batch is the record's first.  Returns
+    the records emitted so far with ``first_batch_id``.
     """
-    use_disk_state(spark)
-    seen = (batch_stream(spark, customers_landing, CUSTOMERS, files_per_trigger)
-            .withColumn("at", F.current_timestamp())
-            .groupBy(*CUSTOMER_COLUMNS)
-            .agg(F.min("batch_id").alias("first_batch_id"), F.min("at").alias("first_at"),
-                 F.max("at").alias("last_at")))
     records = f"{work}/records"
+    same = reduce(lambda a, b: a & b, [F.col(f"new.{c}").eqNullSafe(F.col(f"earlier.{c}")) for c in CUSTOMER_COLUMNS])
 
-    def write(df: DataFrame, micro_batch: int) -> None:
-        df.write.mode("overwrite").parquet(f"{records}/mb={micro_batch:012d}")
+    def step(arrived: dict[str, tuple[DataFrame, DataFrame]], micro_batch: int) -> None:
+        earlier, new = arrived["customers"]
+        first = new.groupBy(*CUSTOMER_COLUMNS).agg(F.min("batch_id").alias("first_batch_id"))
+        (first.alias("new").join(earlier.alias("earlier"), same, "left_anti")
+         .write.mode("overwrite").parquet(f"{records}/mb={micro_batch:012d}"))
 
-    query = (seen.where(F.col("first_at") == F.col("last_at")).select(*FIRST_ARRIVAL.fieldNames())
-             .writeStream.outputMode("update").foreachBatch(write)
-             .option("checkpointLocation", f"{work}/checkpoint")
-             .trigger(availableNow=True).start())
-    _run(query)
+    customers = batch_stream(spark, customers_landing, CUSTOMERS, files_per_trigger)
+    _each_micro_batch(spark, {"customers": customers}, work, step)
     return _read_partials(spark, records, FIRST_ARRIVAL)
 
 
@@ -134,30 +155,35 @@ def stream_line_load_with_late_orders(spark: SparkSession, orders_landing: str,
                                       work: str, files_per_trigger: int = 1000) -> tuple[DataFrame, DataFrame]:
     """Enrich streaming lines with their order's customer and date.
 
-    A line whose order has not arrived stays in the join state and is
-    emitted when the order lands; an order delivered twice enriches its lines
-    twice.  Returns (enriched lines, per-batch count of lines still without
+    A line whose order has not arrived is held and emitted when the order
+    lands; an order delivered twice enriches its lines twice.  Earlier lines
+    are looked up only for new orders that some of them name.  Returns (enriched lines, per-batch count of lines still without
     an order).  The second is counted from the landed files once the stream
     has caught up, and every run writes its own count under
     ``work/lines_without_order``.
     """
-    use_disk_state(spark)
-    orders = batch_stream(spark, orders_landing, SHOP_ORDERS, files_per_trigger)
-    lines = batch_stream(spark, lines_landing, ORDER_LINES, files_per_trigger)
-    enriched = (lines.join(orders.select("order_id", "customer_id", "date"), "order_id")
-                .select(*ENRICHED_LINE.fieldNames()))
-    query = (enriched.writeStream.format("parquet")
-             .option("path", f"{work}/enriched")
-             .option("checkpointLocation", f"{work}/checkpoint")
-             .trigger(availableNow=True).start())
-    _run(query)
+    orders = (batch_stream(spark, orders_landing, SHOP_ORDERS, files_per_trigger)
+              .select("order_id", "customer_id", "date"))
+    lines = (batch_stream(spark, lines_landing, ORDER_LINES, files_per_trigger)
+             .select("batch_id", "line_no", "order_id", "product", "total_amount"))
+    enriched = f"{work}/enriched"
+
+    def step(arrived: dict[str, tuple[DataFrame, DataFrame]], micro_batch: int) -> None:
+        earlier, new = arrived["lines"]
+        known, came = arrived["orders"]
+        named, _ = _keep(new.select("order_id").distinct(), f"{work}/named_orders", micro_batch)
+        _, late = _keep(came.join(named, "order_id", "left_semi"), f"{work}/late_orders", micro_batch)
+        pairs = new.join(known.unionByName(came), "order_id").unionByName(earlier.join(late, "order_id"))
+        pairs.select(*ENRICHED_LINE.fieldNames()).write.mode("overwrite").parquet(f"{enriched}/mb={micro_batch:012d}")
+
+    _each_micro_batch(spark, {"orders": orders, "lines": lines}, work, step)
     landed_orders = spark.read.schema(SHOP_ORDERS).parquet(orders_landing).select("order_id")
     unmatched = (spark.read.schema(ORDER_LINES).parquet(lines_landing)
                  .join(landed_orders, "order_id", "left_anti")
                  .groupBy("batch_id").agg(F.count(F.lit(1)).alias("lines_without_order")))
     side = f"{work}/lines_without_order/run-{uuid.uuid4().hex[:12]}"
     unmatched.write.parquet(side)
-    return (spark.read.schema(ENRICHED_LINE).parquet(f"{work}/enriched"),
+    return (_read_partials(spark, enriched, ENRICHED_LINE),
             spark.read.schema(unmatched.schema).parquet(side))
 
 
@@ -186,26 +212,25 @@ def stream_monthly_sales(spark: SparkSession, orders_landing: str, lines_landing
                          files_per_trigger: int = 1000) -> DataFrame:
     """Monthly line counts and revenue kept current as orders and lines land.
 
-    Each joined (order row, line) pair is produced once by the stream-stream
-    join and added to its month's partial in the micro-batch that produced
-    it.  Orders with a date that is not a real yyyy-MM-dd day join but are
+    Lines are summed per order as they arrive.  Each (order row, line) pair is
+    added to its month's partial once, in the micro-batch that brought the
+    later of the two.  Orders with a date that is not a real yyyy-MM-dd day join but are
     left out of the months.
     """
-    use_disk_state(spark)
     orders = (batch_stream(spark, orders_landing, SHOP_ORDERS, files_per_trigger)
               .select("order_id", strict_iso_date("date").alias("day")))
     lines = batch_stream(spark, lines_landing, ORDER_LINES, files_per_trigger).select("order_id", "total_amount")
-    pairs = (lines.join(orders, "order_id").where(F.col("day").isNotNull())
-             .select(F.year("day").alias("year"), F.month("day").alias("month"), "total_amount"))
     partials = f"{work}/partials"
-    query = (pairs.writeStream
-             .foreachBatch(_partials_sink(partials, ["year", "month"],
-                                          [F.count(F.lit(1)).alias("n"),
-                                           F.count("total_amount").alias("n_amounts"),
-                                           F.sum("total_amount").alias("amount")]))
-             .option("checkpointLocation", f"{work}/checkpoint")
-             .trigger(availableNow=True).start())
-    _run(query)
+
+    def step(arrived: dict[str, tuple[DataFrame, DataFrame]], micro_batch: int) -> None:
+        days = tuple(rows.where(F.col("day").isNotNull()) for rows in arrived["orders"])
+        sums = _keep(_order_sums(arrived["lines"][1]), f"{work}/order_sums", micro_batch)
+        (_new_pairs(sums, days, "order_id")
+         .groupBy(F.year("day").alias("year"), F.month("day").alias("month"))
+         .agg(F.sum("n").alias("n"), F.sum("n_amounts").alias("n_amounts"), F.sum("amount").alias("amount"))
+         .write.mode("overwrite").parquet(f"{partials}/mb={micro_batch:012d}"))
+
+    _each_micro_batch(spark, {"orders": orders, "lines": lines}, work, step)
     return monthly_from_partials(_read_partials(spark, partials, MONTH_PARTIAL))
 
 
@@ -229,33 +254,26 @@ def country_report_from_partials(partials: DataFrame) -> DataFrame:
 
 
 def stream_country_order_value(spark: SparkSession, customers_landing: str, orders_landing: str,
-                               lines_landing: str, work: str, files_per_trigger: int = 1000,
-                               splits: int = 8) -> DataFrame:
+                               lines_landing: str, work: str, files_per_trigger: int = 1000) -> DataFrame:
     """The country order-value report kept current as all three tables stream in.
 
-    Orders join customers on customer_id, then lines join orders on order_id,
-    in any arrival order; every (customer row, order row, line) triple is
-    produced once and added to the partial of its (order, country) group.
-    A customer may hold a large share of all orders, so the first join is
-    keyed by customer and one of ``splits`` slices of the order ids; each
-    customer row is kept once per slice.
+    Orders join customers on customer_id, and the placed orders join the sums
+    of their lines on order_id, in any arrival order; every (customer row,
+    order row, line) triple is added to the partials of its (order, country)
+    group once.
     """
-    use_disk_state(spark)
     customers = (batch_stream(spark, customers_landing, CUSTOMERS, files_per_trigger)
-                 .select("customer_id", F.coalesce("country", F.lit(NO_COUNTRY)).alias("country"),
-                         F.explode(F.sequence(F.lit(0), F.lit(splits - 1))).alias("slice")))
-    orders = (batch_stream(spark, orders_landing, SHOP_ORDERS, files_per_trigger)
-              .select("order_id", "customer_id",
-                      F.pmod(F.xxhash64("order_id"), F.lit(splits)).cast("int").alias("slice")))
+                 .select("customer_id", F.coalesce("country", F.lit(NO_COUNTRY)).alias("country")))
+    orders = batch_stream(spark, orders_landing, SHOP_ORDERS, files_per_trigger).select("order_id", "customer_id")
     lines = batch_stream(spark, lines_landing, ORDER_LINES, files_per_trigger).select("order_id", "total_amount")
-    placed = orders.join(customers, ["customer_id", "slice"]).select("order_id", "country")
-    triples = lines.join(placed, "order_id").select("order_id", "country", "total_amount")
     partials = f"{work}/partials"
-    query = (triples.writeStream
-             .foreachBatch(_partials_sink(partials, ["order_id", "country"],
-                                          [F.count(F.lit(1)).alias("n_lines"),
-                                           F.sum("total_amount").alias("amount")]))
-             .option("checkpointLocation", f"{work}/checkpoint")
-             .trigger(availableNow=True).start())
-    _run(query)
+
+    def step(arrived: dict[str, tuple[DataFrame, DataFrame]], micro_batch: int) -> None:
+        placed = _keep(_new_pairs(arrived["orders"], arrived["customers"], "customer_id").select("order_id", "country"),
+                       f"{work}/placed_orders", micro_batch)
+        sums = _keep(_order_sums(arrived["lines"][1]), f"{work}/order_sums", micro_batch)
+        (_new_pairs(sums, placed, "order_id").select("order_id", "country", F.col("n").alias("n_lines"), "amount")
+         .write.mode("overwrite").parquet(f"{partials}/mb={micro_batch:012d}"))
+
+    _each_micro_batch(spark, {"customers": customers, "orders": orders, "lines": lines}, work, step)
     return country_report_from_partials(_read_partials(spark, partials, ORDER_PARTIAL))

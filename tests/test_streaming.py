@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from basketry.operators import analytics as A
-from basketry.sources.raw import read_delivered
+from basketry.sources.raw import CUSTOMERS, ORDER_LINES, SHOP_ORDERS, read_delivered
 from basketry.streaming import batches as S
 from tests.helpers import assert_same_rows, duck_query
 
@@ -77,3 +79,27 @@ def test_drop_resent_customers_first_batch(spark, sf001, tables, scratch_dir):
              min(batch_id) AS first_batch_id
       FROM customers GROUP BY ALL""")
     assert_same_rows(got, expected)
+
+
+def kept_in_state(work):
+    """Whether a stream keeps its arrivals in a state store, whose cost grows with partitions and micro-batches."""
+    return os.path.exists(f"{work}/job/checkpoint/state")
+
+
+@pytest.fixture()
+def landed(spark, scratch_dir):
+    """A customer, an order of batch 1 and its two lines of batch 0 and 1, each table in a landing folder."""
+    rows = {
+        "c": ([("C1", "Italia", "Ada", "Rossi", None, None, None, 1, 0)], CUSTOMERS),
+        "o": ([("O1", "C1", 1, "2024-02-03", 1)], SHOP_ORDERS),
+        "t": ([("O1", "Muesli", 1, 2.0, 2.0, 0, 0), ("O1", "Kefir", 2, 1.5, 3.0, 1, 0)], ORDER_LINES),
+    }
+    for name, (values, schema) in rows.items():
+        land(spark.createDataFrame(values, schema), f"{scratch_dir}/{name}")
+    return scratch_dir
+
+
+def test_country_order_value_needs_no_state_store(spark, landed):
+    got = S.stream_country_order_value(spark, f"{landed}/c", f"{landed}/o", f"{landed}/t", f"{landed}/job", 1)
+    assert [tuple(r) for r in got.collect()] == [("Italia", 1, 5.0, 2.0, 2.5, 5.0)]
+    assert not kept_in_state(landed)
