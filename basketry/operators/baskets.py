@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -54,28 +59,78 @@ def basket_affinity_job(spark: SparkSession, root: str) -> DataFrame:
     return basket_affinity(read_delivered(spark, root, "order_lines"))
 
 
+# Products up to which the lifts of all pairs are sent to every task as one matrix (32 MB).
+MATRIX_PRODUCTS = 2000
+
+
+def _best_by_matrix(bought: DataFrame, pairs: list, names: list[str], k: int) -> DataFrame:
+    """The ``k`` best candidates of each customer, scored a block of customers at a time.
+
+    A block's purchases, as rows of zeros and ones, times the matrix of lifts
+    give all its scores.  Scores are rounded as ``round_half_up`` does: to
+    nine decimals, then half up to six.
+    """
+    place = {name: i for i, name in enumerate(names)}
+    lifts = np.zeros((len(names), len(names)))
+    for a, b, lift in pairs:
+        lifts[place[a], place[b]] = lifts[place[b], place[a]] = lift
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = pa.array(names, pa.string())
+        for whole in batches:
+            for start in range(0, whole.num_rows, 1000):
+                batch = whole.slice(start, 1000)
+                products = batch.column("products")
+                at = pc.index_in(products.flatten(), value_set=known)
+                row = pc.list_parent_indices(products).to_numpy()
+                held = np.zeros((batch.num_rows, len(names)))
+                found = at.is_valid().to_numpy(zero_copy_only=False)
+                held[row[found], at.drop_null().to_numpy()] = 1
+                scores = held @ lifts
+                micros = (np.floor(scores * 1e9 + 0.5).astype(np.int64) + 500) // 1000
+                # One number orders by score, then by name; -1 is no candidate.
+                order = np.where((scores > 0) & (held == 0), micros * len(names) + np.arange(len(names))[::-1], -1)
+                top = np.argsort(-order, axis=1)[:, :k]
+                customer, rank = np.nonzero(np.take_along_axis(order, top, 1) >= 0)
+                chosen = top[customer, rank]
+                yield pa.RecordBatch.from_arrays([
+                    batch.column("customer_id").take(pa.array(customer)), pa.array((rank + 1).astype(np.int32)),
+                    known.take(pa.array(chosen)), pa.array(micros[customer, chosen] / 1e6)],
+                    ["customer_id", "rank", "product", "score"])
+
+    return bought.mapInArrow(best, "customer_id string, rank int, product string, score double")
+
+
+def _best_by_join(bought: DataFrame, pairs: DataFrame, k: int) -> DataFrame:
+    """The same for any number of products: each purchase joined with its pairs."""
+    partners = pairs.select(F.col("product_a").alias("product"), F.col("product_b").alias("candidate"), "lift").union(
+        pairs.select("product_b", "product_a", "lift"))
+    scores = (bought.select("customer_id", "products", F.explode("products").alias("product")).join(partners, "product")
+              .where(~F.array_contains("products", F.col("candidate")))
+              .groupBy("customer_id", "candidate").agg(round_half_up(F.sum("lift"), 6).alias("score")))
+    best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "candidate")
+    return scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
+        "customer_id", "rank", F.col("candidate").alias("product"), "score")
+
+
 def recommend_products(orders: DataFrame, lines: DataFrame, k: int = 5, min_support: float = 0.01) -> DataFrame:
     """The ``k`` products that each customer has not bought and that go best
     with what the customer has bought.
 
     A candidate's score is the sum of its lift with the customer's products,
     over the pairs of ``basket_affinity``; ties go to the smaller name.
-    Customers are grouped once, with their distinct products, and keep their
-    place from there on: scores and ranks need no further shuffle while the
-    table of pairs is small enough for Spark to broadcast.
+    Customers are grouped once, with their distinct products.  Pairs are
+    usually few, as ``min_support`` bounds them, and then go to every task.
     """
     pairs = written(basket_affinity(lines, min_support).select("product_a", "product_b", "lift"), "product-pairs")
-    partners = pairs.select(F.col("product_a").alias("product"), F.col("product_b").alias("candidate"), "lift").union(
-        pairs.select("product_b", "product_a", "lift"))
+    products = pairs.select(F.col("product_a").alias("product")).union(pairs.select("product_b")).distinct()
+    names = sorted(r.product for r in products.limit(MATRIX_PRODUCTS + 1).collect())
     bought = (lines.where("quantity > 0 and product is not null").select("order_id", "product").distinct()
               .join(orders.select("order_id", "customer_id").distinct(), "order_id")
               .groupBy("customer_id").agg(F.collect_set("product").alias("products")))
-    scores = (bought.select("customer_id", "products", F.explode("products").alias("product")).join(partners, "product")
-              .where(~F.array_contains("products", F.col("candidate")))
-              .groupBy("customer_id", "candidate").agg(round_half_up(F.sum("lift"), 6).alias("score")))
-    best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "candidate")
-    return scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
-        "customer_id", "rank", F.col("candidate").alias("product"), "score")
+    if len(names) > MATRIX_PRODUCTS:
+        return _best_by_join(bought, pairs, k)
+    return _best_by_matrix(bought, pairs.collect(), names, k)
 
 
 RECOMMEND_PRODUCTS_SQL = f"""

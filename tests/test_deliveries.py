@@ -98,3 +98,14 @@ def test_empty_tables(spark, scratch_dir):
     assert baskets.recommend_products(orders, lines).count() == 0
     made = repairs.repair_order_deliveries(orders, lines, customers, catalog, f"{scratch_dir}/r")
     assert made.repairs.count() == made.orders.count() == made.lines.count() == 0
+
+
+def test_recommendations_score_blocks_of_customers(spark, monkeypatch):
+    baskets_of = {"1": "abc", "2": "abd", "3": "ace", "4": "bd", "5": "ef", "6": "e"}
+    orders = spark.createDataFrame([(o, f"C{int(o) % 4}", 1, "2024-01-01", 0) for o in baskets_of], SHOP_ORDERS)
+    lines = spark.createDataFrame([(o, p, 1, 1.0, 1.0, 0, i) for o, ps in baskets_of.items() for i, p in enumerate(ps)], ORDER_LINES)
+    scored = baskets.recommend_products(orders, lines, k=2)
+    assert "MapInArrow" in scored._jdf.queryExecution().toString()
+    by_matrix = sorted(map(tuple, scored.collect()))
+    monkeypatch.setattr(baskets, "MATRIX_PRODUCTS", 3)
+    assert by_matrix and by_matrix == sorted(map(tuple, baskets.recommend_products(orders, lines, k=2).collect()))
