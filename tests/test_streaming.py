@@ -103,3 +103,10 @@ def test_country_order_value_needs_no_state_store(spark, landed):
     got = S.stream_country_order_value(spark, f"{landed}/c", f"{landed}/o", f"{landed}/t", f"{landed}/job", 1)
     assert [tuple(r) for r in got.collect()] == [("Italia", 1, 5.0, 2.0, 2.5, 5.0)]
     assert not kept_in_state(landed)
+
+
+def test_line_load_needs_no_state_store(spark, landed):
+    lines, waiting = S.stream_line_load_with_late_orders(spark, f"{landed}/o", f"{landed}/t", f"{landed}/job", 1)
+    assert sorted(tuple(r) for r in lines.collect()) == [
+        (0, 0, "O1", "Muesli", 2.0, "C1", "2024-02-03"), (1, 0, "O1", "Kefir", 3.0, "C1", "2024-02-03")]
+    assert waiting.count() == 0 and not kept_in_state(landed)
