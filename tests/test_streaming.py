@@ -110,3 +110,9 @@ def test_line_load_needs_no_state_store(spark, landed):
     assert sorted(tuple(r) for r in lines.collect()) == [
         (0, 0, "O1", "Muesli", 2.0, "C1", "2024-02-03"), (1, 0, "O1", "Kefir", 3.0, "C1", "2024-02-03")]
     assert waiting.count() == 0 and not kept_in_state(landed)
+
+
+def test_monthly_sales_needs_no_state_store(spark, landed):
+    got = S.stream_monthly_sales(spark, f"{landed}/o", f"{landed}/t", f"{landed}/job", 1)
+    assert [tuple(r) for r in got.collect()] == [(2024, 2, 2, 5.0, 2.5)]
+    assert not kept_in_state(landed)
