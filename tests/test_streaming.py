@@ -116,3 +116,10 @@ def test_monthly_sales_needs_no_state_store(spark, landed):
     got = S.stream_monthly_sales(spark, f"{landed}/o", f"{landed}/t", f"{landed}/job", 1)
     assert [tuple(r) for r in got.collect()] == [(2024, 2, 2, 5.0, 2.5)]
     assert not kept_in_state(landed)
+
+
+def test_resent_customers_need_no_state_store(spark, landed):
+    land(spark.createDataFrame([("C1", "Italia", "Ada", "Rossi", None, None, None, 1, 3)], CUSTOMERS), f"{landed}/c")
+    got = S.stream_drop_resent_customers(spark, f"{landed}/c", f"{landed}/job", 1)
+    assert [r.first_batch_id for r in got.collect()] == [0]
+    assert not kept_in_state(landed)
