@@ -15,13 +15,12 @@ output; it builds them from three equi-joins on one key each.
 from __future__ import annotations
 
 from functools import reduce
-from itertools import count
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.session import checkpoint_root
+from basketry.session import written
 from basketry.sources.raw import read_delivered
 
 KEYS = {
@@ -129,8 +128,8 @@ LIMIT 100
 # candidate pairs
 
 
-def _key_values(customers: DataFrame) -> DataFrame:
-    """(customer_id, kind, value): one row per distinct id and present key value."""
+def _key_rows(customers: DataFrame) -> DataFrame:
+    """(customer_id, kind, value): one row per record and present key value."""
     parts = []
     for kind, cols in KEYS.items():
         value = cols[0] if len(cols) == 1 else F.to_json(F.array(*cols))
@@ -138,7 +137,12 @@ def _key_values(customers: DataFrame) -> DataFrame:
             customers.where(_present(cols))
             .select("customer_id", F.lit(kind).alias("kind"),
                     (F.col(value) if isinstance(value, str) else value).alias("value")))
-    return reduce(DataFrame.unionByName, parts).distinct()
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _key_values(customers: DataFrame) -> DataFrame:
+    """(customer_id, kind, value): one row per distinct id and present key value."""
+    return _key_rows(customers).distinct()
 
 
 def duplicate_key_groups(customers: DataFrame) -> DataFrame:
@@ -224,51 +228,50 @@ GROUP BY a.customer_id, b.customer_id
 # identity clusters
 
 
-def connected_ids(spark: SparkSession, edges: DataFrame, nodes: DataFrame,
-                  checkpoint_every: int = 4) -> DataFrame:
+def connected_ids(spark: SparkSession, edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Connected components of a bipartite graph of ids and key values.
 
-    ``edges`` holds (customer_id, key); ``nodes`` the ids.  Each round sends
-    every id's label (the smallest id seen) to its keys and back, keeping the
-    minimum, and lets each id take its label's label (pointer jumping), until
-    no label changes.  Each round's labels are cached (memory
-    and disk) and every ``checkpoint_every`` rounds written to the checkpoint
-    folder, so lineage stays a few rounds deep and a lost executor
-    recomputes at most that many rounds.  Returns (customer_id, cluster_id).
+    ``edges`` holds (customer_id, key); ``nodes`` the distinct ids.  Ids are
+    numbered, and each key links its ids to the smallest of their numbers.  In
+    every round a node merges into the neighbour (or itself) that comes first in
+    an order drawn for the round, and only links between different groups
+    go on.  The links thus shrink geometrically, also along chains; the merges
+    are followed to their end afterwards.  Returns (customer_id, cluster_id),
+    the smallest id of each component.
     """
-    checkpoint_root(spark)
-    labels = nodes.select("customer_id", F.col("customer_id").alias("label")).checkpoint()
-    edges = edges.checkpoint()
-    previous = None
-    for round_no in count(1):
-        key_label = (edges.join(labels, "customer_id")
-                     .groupBy("key").agg(F.min("label").alias("key_label")))
-        offered = (edges.join(key_label, "key")
-                   .groupBy("customer_id").agg(F.min("key_label").alias("offered")))
-        stepped = (labels.join(offered, "customer_id", "left")
-                   .select("customer_id", F.col("label").alias("old"),
-                           F.least("label", F.coalesce("offered", "label")).alias("label")))
-        # Pointer jumping: an id also takes the label of its label, which
-        # halves long chains each round.
-        jump = labels.select(F.col("customer_id").alias("label"), F.col("label").alias("jumped"))
-        updated = (stepped.join(jump, "label", "left")
-                   .select("customer_id", F.least("label", F.coalesce("jumped", "label")).alias("label"), "old")
-                   .withColumn("moved", F.col("label") < F.col("old")).drop("old"))
-        updated = updated.checkpoint() if round_no % checkpoint_every == 0 else updated.cache()
-        moved = updated.where("moved").limit(1).count()
-        if previous is not None:
-            previous.unpersist()
-        previous = updated
-        labels = updated.select("customer_id", "label")
-        if moved == 0:
-            return labels.withColumnRenamed("label", "cluster_id")
+    numbered = written(nodes.select("customer_id", F.monotonically_increasing_id().alias("node")), "ids")
+    ends = edges.join(numbered, "customer_id").select("key", "node")
+    hubs = ends.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
+    links = written(ends.join(hubs, "key").where("node <> hub")
+                    .select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct(), "links")
+    merges = []
+    while not links.isEmpty():
+        order = F.xxhash64("b", F.lit(len(merges)))
+        near = links.union(links.select("b", "a")).union(links.select("a", "a")).union(links.select("b", "b"))
+        merged = written(near.groupBy("a").agg(F.min_by("b", order).alias("into")), "merges")
+        merges.append(merged)
+        a, b = (merged.select(F.col("a").alias(end), F.col("into").alias(f"{end}_into")) for end in ("a", "b"))
+        links = written(links.join(a, "a").join(b, "b").where("a_into <> b_into")
+                        .select(F.least("a_into", "b_into").alias("a"), F.greatest("a_into", "b_into").alias("b"))
+                        .distinct(), "links")
+    placed = numbered.withColumn("root", F.col("node"))
+    if merges:
+        roots = merges.pop()
+        while merges:
+            later = roots.select(F.col("a").alias("into"), F.col("into").alias("root"))
+            roots = (merges.pop().join(later, "into", "left")
+                     .select("a", F.coalesce("root", "into").alias("into")))
+        placed = numbered.join(roots.withColumnRenamed("a", "node"), "node", "left").select(
+            "customer_id", F.coalesce("into", "node").alias("root"))
+    placed = written(placed.select("customer_id", "root"), "placed-ids")
+    first = placed.groupBy("root").agg(F.min("customer_id").alias("cluster_id"))
+    return written(placed.join(first, "root").select("customer_id", "cluster_id"), "clusters")
 
 
 def customer_identity_clusters(spark: SparkSession, customers: DataFrame) -> DataFrame:
     """One row per distinct id: its cluster (smallest id of its connected
     component through shared keys) and the component's size."""
-    kv = _key_values(customers)
-    edges = kv.select("customer_id", F.concat_ws("\u0001", "kind", "value").alias("key")).distinct()
+    edges = _key_rows(customers).select("customer_id", F.concat_ws("\u0001", "kind", "value").alias("key"))
     nodes = customers.select("customer_id").distinct()
     clusters = connected_ids(spark, edges, nodes)
     sizes = clusters.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from basketry.operators import matching as M
+from basketry.session import written
 from tests.conftest import data_dir
 from tests.helpers import assert_same_rows, duck_query
 
@@ -125,3 +126,23 @@ def test_shared_keys_match_reference(spark, folder):
     root = os.path.join(data_dir(), folder)
     assert_same_rows(M.duplicate_key_groups_job(spark, root).toPandas(), duck_query(root, M.DUPLICATE_KEY_GROUPS_SQL))
     assert_same_rows(M.duplicate_key_members_job(spark, root).toPandas(), duck_query(root, M.DUPLICATE_KEY_MEMBERS_SQL))
+
+
+def test_links_shrink_between_rounds(spark, monkeypatch):
+    """A chain of ids, each sharing an email with the next: later rounds carry ever fewer links."""
+    sizes = []
+
+    def counted(frame, tag):
+        kept = written(frame, tag)
+        if tag == "links":
+            sizes.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(M, "written", counted)
+    n = 300
+    ids = [f"C{i:04d}" for i in range(n)]
+    edges = spark.createDataFrame([(c, f"k{i + d}") for i, c in enumerate(ids) for d in (0, 1)], "customer_id string, key string")
+    got = M.connected_ids(spark, edges, edges.select("customer_id").distinct()).collect()
+    assert {tuple(r) for r in got} == {(c, ids[0]) for c in ids}
+    assert sizes[0] == n - 1 and sizes[-1] == 0
+    assert sum(sizes) < 4 * n
