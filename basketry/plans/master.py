@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from basketry.functions.money import round_half_up
 from basketry.operators.customers import order_amounts
 from basketry.operators.matching import connected_ids
-from basketry.session import fresh_folder, written
+from basketry.session import fresh_folder
 from basketry.sources.raw import read_delivered
 
 PERSONAL = ["name", "surname", "country", "date_of_birth", "email", "mobile_phone_number"]
@@ -36,11 +36,8 @@ def person_ids(spark: SparkSession, customers: DataFrame) -> DataFrame:
     keys = reduce(DataFrame.union, (
         customers.where(f"name is not null and surname is not null and {contact} is not null")
         .select("customer_id", F.to_json(F.array(F.lit(contact), "name", "surname", contact)).alias("key")) for contact in CONTACTS))
-    spread = keys.groupBy("key").agg(F.min("customer_id").alias("first"), F.max("customer_id").alias("last"))
-    shared = written(keys.distinct().join(spread.where("first < last").select("key"), "key").select("customer_id", "key"), "shared-keys")
-    linked = connected_ids(spark, shared, shared.select("customer_id").distinct())
-    return (customers.select("customer_id").distinct().join(linked, "customer_id", "left")
-            .select("customer_id", F.coalesce("cluster_id", "customer_id").alias("person_id")))
+    linked = connected_ids(spark, keys, customers.select("customer_id").distinct())
+    return linked.withColumnRenamed("cluster_id", "person_id")
 
 
 def merge_customers(customers: DataFrame, members: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
