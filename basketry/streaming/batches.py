@@ -89,8 +89,12 @@ def _each_micro_batch(spark: SparkSession, streams: dict[str, DataFrame], work:
 
 
 def _new_pairs(a: tuple[DataFrame, DataFrame], b: tuple[DataFrame, DataFrame], key: str) -> DataFrame:
-    """The joined rows of two tables, (earlier, new) each, with a new row on at least one side."""
-    return a[1].join(b[0].unionByName(b[1]), key).unionByName(a[0].join(b[1], key))
+    """The joined rows of two tables, (earlier, new) each, with a new row on at least one side.
+
+    All sides grow with the arrivals, so none is broadcast: that would pass it through Spark's driver.
+    """
+    return (a[1].hint("merge").join(b[0].unionByName(b[1]), key)
+            .unionByName(a[0].hint("merge").join(b[1], key)))
 
 
 def _order_sums(lines: DataFrame) -> DataFrame:

@@ -123,3 +123,12 @@ def test_resent_customers_need_no_state_store(spark, landed):
     got = S.stream_drop_resent_customers(spark, f"{landed}/c", f"{landed}/job", 1)
     assert [r.first_batch_id for r in got.collect()] == [0]
     assert not kept_in_state(landed)
+
+
+def test_new_pairs_are_not_broadcast(spark):
+    """Arrivals meet in the executors, however few they are: each pair with a new row comes up once."""
+    old, new = (spark.createDataFrame([(k,)], "order_id string") for k in ("O1", "O2"))
+    both = old.unionByName(new)
+    pairs = S._new_pairs((old, both), (old, new), "order_id")
+    assert sorted(r.order_id for r in pairs.collect()) == ["O1", "O2"]
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
