@@ -7,16 +7,21 @@ processes what has landed since the last committed micro-batch and stops, so
 a scheduler can start them after each delivery, and a start after a crash
 resumes from the checkpoint.
 
-Every micro-batch writes what arrived, and what follows from it, to folders
-named by the micro-batch id and overwritten when it is replayed.  The results
-are therefore current after every batch, and nothing is counted twice.
-
-An order may arrive after its lines (or 90 days late) and nothing may be
-dropped for lateness, so all arrivals are kept.  A micro-batch joins its new
-rows of each table with all rows of the other, and the earlier rows with the
-other's new ones; each pair comes up once.  The arrivals are kept as Parquet
-tables and not in a state store: the joins are ordinary batch joins, whose
-number of tasks follows the data, and reports keep sums per order, not lines.
+Every micro-batch keeps what arrived.  An order may arrive after its lines (or
+90 days late) and nothing may be dropped for lateness, so all arrivals are kept.
+A join step joins the new rows of each table with all rows of the other, and the
+earlier rows with the other's new ones; each pair comes up once.
+
+A join step reads all earlier arrivals, so one per micro-batch would cost the
+square of their number.  Micro-batches therefore wait until there are ``GROWTH``
+times as many as at the last step, or until the start has caught up.  The results
+are current after every start, at a cost that follows the arrivals.
+
+Folders are named by a micro-batch id, for a step the first it takes in, and are
+overwritten when the work is repeated, so nothing is counted twice.  The arrivals
+are kept as Parquet tables and not in a state store: the joins are ordinary batch
+joins, whose number of tasks follows the data, and reports keep sums per order,
+not lines.
 """
 
 from __future__ import annotations
@@ -37,6 +42,9 @@ from basketry.sources.raw import CUSTOMERS, ORDER_LINES, SHOP_ORDERS
 CUSTOMER_COLUMNS = ["customer_id", "country", "name", "surname", "date_of_birth",
                     "email", "mobile_phone_number", "source_id"]
 
+# A join step is due when there are this many times the micro-batches of the last one.
+GROWTH = 4
+
 
 def batch_stream(spark: SparkSession, landing: str, schema: T.StructType,
                  files_per_trigger: int = 1) -> DataFrame:
@@ -47,9 +55,9 @@ def batch_stream(spark: SparkSession, landing: str, schema: T.StructType,
 
 
 def _kept(spark: SparkSession, path: str, schema: T.StructType, micro_batch: int) -> tuple[DataFrame, DataFrame]:
-    """The rows of earlier micro-batches and those of this one."""
+    """The rows of micro-batches before this one and those from it on."""
     rows = spark.read.schema(T.StructType([*schema.fields, T.StructField("mb", T.LongType())])).parquet(path)
-    return rows.where(F.col("mb") < micro_batch).drop("mb"), rows.where(F.col("mb") == micro_batch).drop("mb")
+    return rows.where(F.col("mb") < micro_batch).drop("mb"), rows.where(F.col("mb") >= micro_batch).drop("mb")
 
 
 def _keep(rows: DataFrame, path: str, micro_batch: int) -> tuple[DataFrame, DataFrame]:
@@ -58,26 +66,48 @@ def _keep(rows: DataFrame, path: str, micro_batch: int) -> tuple[DataFrame, Data
     return _kept(rows.sparkSession, path, rows.schema, micro_batch)
 
 
-def _each_micro_batch(spark: SparkSession, streams: dict[str, DataFrame], work: str,
-                      step: Callable[[dict[str, tuple[DataFrame, DataFrame]], int], None]) -> None:
-    """Read some streams together and call ``step(arrived, micro_batch)`` for
-    every micro-batch, with each stream's earlier and new rows by its name.
+def _last_micro_batch(spark: SparkSession, folder: str) -> int:
+    """The highest id among the folders ``mb=<id>`` of a folder, -1 if there is none."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
+    return max((int(name[3:]) for name in names if name.startswith("mb=")), default=-1)
+
+
+def _mark_joined(spark: SparkSession, folder: str, micro_batch: int) -> None:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/mb={micro_batch:012d}")
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
+
+
+def _join_arrivals(spark: SparkSession, streams: dict[str, DataFrame], work: str,
+                   step: Callable[[dict[str, tuple[DataFrame, DataFrame]], int], None]) -> None:
+    """Read some streams together and call ``step(arrived, first)`` whenever a
+    join step is due, with each stream's earlier and new rows by its name.
+    ``first`` is the first micro-batch of the new rows.
 
-    The step's frames belong to the caller's session, which plans adaptively;
-    Spark switches that off in the session of a stream.
+    A step that ended is marked under ``work/joined``; one that was interrupted
+    is repeated from the same first micro-batch.  The step's frames belong to the
+    caller's session, which plans adaptively; Spark switches that off in the
+    session of a stream.
     """
-    arrived = f"{work}/arrived"
+    arrived, joined = f"{work}/arrived", f"{work}/joined"
     tagged = [frame.select(F.lit(name).alias("table"), F.struct(*frame.columns).alias(name))
               for name, frame in streams.items()]
 
-    def write(df: DataFrame, micro_batch: int) -> None:
-        df.write.mode("overwrite").partitionBy("table").parquet(f"{arrived}/mb={micro_batch:012d}")
+    def join(first: int, last: int) -> None:
         found = {}
         for name, frame in streams.items():
             schema = T.StructType([T.StructField(name, frame.schema), T.StructField("table", T.StringType())])
-            earlier, new = _kept(spark, arrived, schema, micro_batch)
-            found[name] = tuple(rows.where(F.col("table") == name).select(f"{name}.*") for rows in (earlier, new))
-        step(found, micro_batch)
+            found[name] = tuple(rows.where(F.col("table") == name).select(f"{name}.*")
+                                for rows in _kept(spark, arrived, schema, first))
+        step(found, first)
+        _mark_joined(spark, joined, last)
+
+    def write(df: DataFrame, micro_batch: int) -> None:
+        df.write.mode("overwrite").partitionBy("table").parquet(f"{arrived}/mb={micro_batch:012d}")
+        first = _last_micro_batch(spark, joined) + 1
+        if micro_batch >= first and micro_batch + 1 >= GROWTH * first:
+            join(first, micro_batch)
 
     query = (reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
              .writeStream.foreachBatch(write)
@@ -86,6 +116,9 @@ def _each_micro_batch(spark: SparkSession, streams: dict[str, DataFrame], work:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    first, last = _last_micro_batch(spark, joined) + 1, _last_micro_batch(spark, arrived)
+    if last >= first:
+        join(first, last)
 
 
 def _new_pairs(a: tuple[DataFrame, DataFrame], b: tuple[DataFrame, DataFrame], key: str) -> DataFrame:
@@ -122,7 +155,7 @@ def stream_drop_resent_customers(spark: SparkSession, customers_landing: str, wo
                                  files_per_trigger: int = 1000) -> DataFrame:
     """Pass each distinct customer record (8 columns, NULLs equal) once.
 
-    A micro-batch emits its records that came in no earlier one.  Batches land
+    A join step emits its new records that came in no earlier one.  Batches land
     in ascending order, so the emitted batch is the record's first.  Returns
     the records emitted so far with ``first_batch_id``.
     """
@@ -136,7 +169,7 @@ def stream_drop_resent_customers(spark: SparkSession, customers_landing: str, wo
          .write.mode("overwrite").parquet(f"{records}/mb={micro_batch:012d}"))
 
     customers = batch_stream(spark, customers_landing, CUSTOMERS, files_per_trigger)
-    _each_micro_batch(spark, {"customers": customers}, work, step)
+    _join_arrivals(spark, {"customers": customers}, work, step)
     return _read_partials(spark, records, FIRST_ARRIVAL)
 
 
@@ -180,7 +213,7 @@ def stream_line_load_with_late_orders(spark: SparkSession, orders_landing: str,
         pairs = new.join(known.unionByName(came), "order_id").unionByName(earlier.join(late, "order_id"))
         pairs.select(*ENRICHED_LINE.fieldNames()).write.mode("overwrite").parquet(f"{enriched}/mb={micro_batch:012d}")
 
-    _each_micro_batch(spark, {"orders": orders, "lines": lines}, work, step)
+    _join_arrivals(spark, {"orders": orders, "lines": lines}, work, step)
     landed_orders = spark.read.schema(SHOP_ORDERS).parquet(orders_landing).select("order_id")
     unmatched = (spark.read.schema(ORDER_LINES).parquet(lines_landing)
                  .join(landed_orders, "order_id", "left_anti")
@@ -216,9 +249,8 @@ def stream_monthly_sales(spark: SparkSession, orders_landing: str, lines_landing
                          files_per_trigger: int = 1000) -> DataFrame:
     """Monthly line counts and revenue kept current as orders and lines land.
 
-    Lines are summed per order as they arrive.  Each (order row, line) pair is
-    added to its month's partial once, in the micro-batch that brought the
-    later of the two.  Orders with a date that is not a real yyyy-MM-dd day join but are
+    New lines are summed per order.  Each (order row, line) pair is added to its
+    month's partial once, in the join step that brought the later of the two.  Orders with a date that is not a real yyyy-MM-dd day join but are
     left out of the months.
     """
     orders = (batch_stream(spark, orders_landing, SHOP_ORDERS, files_per_trigger)
@@ -234,7 +266,7 @@ def stream_monthly_sales(spark: SparkSession, orders_landing: str, lines_landing
          .agg(F.sum("n").alias("n"), F.sum("n_amounts").alias("n_amounts"), F.sum("amount").alias("amount"))
          .write.mode("overwrite").parquet(f"{partials}/mb={micro_batch:012d}"))
 
-    _each_micro_batch(spark, {"orders": orders, "lines": lines}, work, step)
+    _join_arrivals(spark, {"orders": orders, "lines": lines}, work, step)
     return monthly_from_partials(_read_partials(spark, partials, MONTH_PARTIAL))
 
 
@@ -279,5 +311,5 @@ def stream_country_order_value(spark: SparkSession, customers_landing: str, orde
         (_new_pairs(sums, placed, "order_id").select("order_id", "country", F.col("n").alias("n_lines"), "amount")
          .write.mode("overwrite").parquet(f"{partials}/mb={micro_batch:012d}"))
 
-    _each_micro_batch(spark, {"customers": customers, "orders": orders, "lines": lines}, work, step)
+    _join_arrivals(spark, {"customers": customers, "orders": orders, "lines": lines}, work, step)
     return country_report_from_partials(_read_partials(spark, partials, ORDER_PARTIAL))

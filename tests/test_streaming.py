@@ -132,3 +132,37 @@ def test_new_pairs_are_not_broadcast(spark):
     pairs = S._new_pairs((old, both), (old, new), "order_id")
     assert sorted(r.order_id for r in pairs.collect()) == ["O1", "O2"]
     assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture()
+def many_landed(spark, scratch_dir):
+    """Ten batches, each with an order and a line of the order that lands five batches later or earlier."""
+    orders = spark.createDataFrame([(f"O{b}", "C1", 1, "2024-02-03", b) for b in range(10)], SHOP_ORDERS)
+    lines = spark.createDataFrame([(f"O{(b + 5) % 10}", "Kefir", 1, 1.5, 1.5, b, 0) for b in range(10)], ORDER_LINES)
+    land(orders, f"{scratch_dir}/o")
+    land(lines, f"{scratch_dir}/t")
+    return scratch_dir
+
+
+def test_earlier_arrivals_are_not_read_again_for_every_micro_batch(spark, many_landed):
+    lines, _ = S.stream_line_load_with_late_orders(spark, f"{many_landed}/o", f"{many_landed}/t", f"{many_landed}/job", 1)
+    assert sorted((r.batch_id, r.order_id) for r in lines.collect()) == [(b, f"O{(b + 5) % 10}") for b in range(10)]
+    assert len(os.listdir(f"{many_landed}/job/arrived")) == 10
+    assert len([d for d in os.listdir(f"{many_landed}/job/enriched") if d.startswith("mb=")]) == 3
+
+
+def test_an_interrupted_join_step_is_repeated(spark, many_landed, monkeypatch):
+    """A start that stops after a step wrote its rows, but before it was marked, counts nothing twice."""
+    mark = S._mark_joined
+
+    def stop(session, folder, micro_batch):
+        if micro_batch == 3:
+            raise RuntimeError("stopped")
+        mark(session, folder, micro_batch)
+
+    args = (spark, f"{many_landed}/o", f"{many_landed}/t", f"{many_landed}/job", 1)
+    monkeypatch.setattr(S, "_mark_joined", stop)
+    with pytest.raises(Exception, match="stopped"):
+        S.stream_monthly_sales(*args)
+    monkeypatch.setattr(S, "_mark_joined", mark)
+    assert [tuple(r) for r in S.stream_monthly_sales(*args).collect()] == [(2024, 2, 10, 15.0, 1.5)]
