@@ -166,3 +166,13 @@ def test_an_interrupted_join_step_is_repeated(spark, many_landed, monkeypatch):
         S.stream_monthly_sales(*args)
     monkeypatch.setattr(S, "_mark_joined", mark)
     assert [tuple(r) for r in S.stream_monthly_sales(*args).collect()] == [(2024, 2, 10, 15.0, 1.5)]
+
+
+def test_resent_customers_are_compared_when_arrivals_have_grown(spark, scratch_dir):
+    """Ten batches that each send the same record again, and a new one."""
+    rows = [(f"C{i}", "Italia", "Ada", "Rossi", None, None, None, 1, b) for b in range(10) for i in (0, b + 1)]
+    land(spark.createDataFrame(rows, CUSTOMERS), f"{scratch_dir}/c")
+    got = S.stream_drop_resent_customers(spark, f"{scratch_dir}/c", f"{scratch_dir}/job", 1)
+    assert sorted((r.first_batch_id, r.customer_id) for r in got.collect()) == sorted(
+        [(0, "C0")] + [(b, f"C{b + 1}") for b in range(10)])
+    assert len([d for d in os.listdir(f"{scratch_dir}/job/records") if d.startswith("mb=")]) == 3
