@@ -38,7 +38,7 @@ from pyspark.sql import types as T
 
 from basketry.functions.dates import strict_iso_date
 from basketry.functions.money import fits_decimal_10_2, round_half_up
-from basketry.session import checkpoint_root, fresh_folder
+from basketry.session import checkpoint_root, fresh_folder, written
 from basketry.sources.raw import read_delivered
 from basketry.sources.store import CUSTOMERS, ORDERS, TRANSACTIONS, path_has_data
 
@@ -135,6 +135,18 @@ def _decide(facts: list[BatchFacts], shared: list[tuple[int, int]], start_total:
     return out
 
 
+def _repeated_keys(rows: DataFrame, key: str) -> DataFrame:
+    """Per key value that comes in several rows, and batch: key, batch_id and ``n`` rows.
+
+    One count per key finds them.  The few they usually are go through the
+    checks for repeats in and between batches; all other rows are left out there.
+    """
+    repeated = written(rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+                       .where("n > 1").select(key), "repeated-keys")
+    return written(rows.select(key, "batch_id").join(repeated, key, "left_semi")
+                   .groupBy(key, "batch_id").agg(F.count(F.lit(1)).alias("n")), "repeats")
+
+
 def _shared_key_pairs(rows: DataFrame, key: str) -> list[tuple[int, int]]:
     """Pairs (a, b), a < b, of batches that carry a common key value.
 
@@ -234,16 +246,15 @@ def load_customer_batches(spark: SparkSession, delivered: DataFrame, store: str,
                    + [F.length("customer_id") > 10])
     per_batch = pending.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(bad_row).alias("bad"))
-    twice = (pending.where(F.col("customer_id").isNotNull())
-             .groupBy("batch_id", "customer_id").count().where("count > 1")
-             .select("batch_id").distinct())
+    repeats = _repeated_keys(pending, "customer_id")
+    twice = repeats.where("n > 1").select("batch_id").distinct()
     stored_ids = read_stored(spark, store, "customers").select("customer_id")
     clash = pending.join(stored_ids, "customer_id", "left_semi").select("batch_id").distinct()
     blocked = twice.unionByName(clash).distinct().withColumn("blocked", F.lit(True))
     facts = [BatchFacts(r.batch_id, r.rows, r.bad == 0 and not r.blocked)
              for r in per_batch.join(blocked, "batch_id", "left").collect()]
     clean_batches = [f.batch_id for f in facts if f.clean]
-    shared = _shared_key_pairs(_of_batches(pending, clean_batches), "customer_id")
+    shared = _shared_key_pairs(_of_batches(repeats, clean_batches), "customer_id")
     outcomes = _decide(facts, shared, total)
 
     def rows_of(accepted: list[dict]) -> DataFrame:
@@ -279,9 +290,8 @@ def load_order_batches(spark: SparkSession, delivered: DataFrame, store: str,
                    + [F.length("order_id") > 15, strict_iso_date("date").isNull()])
     per_batch = pending.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(bad_row).alias("bad"))
-    twice = (pending.where(F.col("order_id").isNotNull())
-             .groupBy("batch_id", "order_id").count().where("count > 1")
-             .select("batch_id").distinct())
+    repeats = _repeated_keys(pending, "order_id")
+    twice = repeats.where("n > 1").select("batch_id").distinct()
     stored_ids = read_stored(spark, store, "orders").select("order_id")
     clash = pending.join(stored_ids, "order_id", "left_semi").select("batch_id").distinct()
     refs = pending.where(F.col("customer_id").isNotNull()).select("batch_id", "customer_id").distinct()
@@ -292,7 +302,7 @@ def load_order_batches(spark: SparkSession, delivered: DataFrame, store: str,
     facts = [BatchFacts(r.batch_id, r.rows, r.bad == 0 and not r.blocked, matched=r.matched or 0)
              for r in per_batch.join(blocked, "batch_id", "left").join(matched, "batch_id", "left").collect()]
     clean_batches = [f.batch_id for f in facts if f.clean]
-    shared = _shared_key_pairs(_of_batches(pending, clean_batches), "order_id")
+    shared = _shared_key_pairs(_of_batches(repeats, clean_batches), "order_id")
     outcomes = _decide(facts, shared, total)
 
     def rows_of(accepted: list[dict]) -> DataFrame:
@@ -321,12 +331,14 @@ def number_lines(rows: DataFrame, offsets: DataFrame, bucket_size: int = 1 << 16
     No task holds a whole batch: rows are counted per (batch, line_no bucket),
     the running offsets of those counts come from a window over the small
     count table, and ranks are taken inside one bucket.  Copies of a line are
-    counted once and expanded afterwards.
+    counted once and expanded afterwards.  The rows are shuffled once, by bucket,
+    for both the counting and the ranks.
     """
     cols = [c for c in rows.columns if c not in ("batch_id", "line_no")]
-    grouped = (rows.groupBy("batch_id", "line_no", *cols).agg(F.count(F.lit(1)).alias("copies"))
-               .withColumn("bucket", F.floor(F.col("line_no") / bucket_size)))
-    per_bucket = grouped.groupBy("batch_id", "bucket").agg(F.sum("copies").alias("in_bucket"))
+    placed = rows.withColumn("bucket", F.floor(F.col("line_no") / bucket_size))
+    grouped = (placed.repartition("batch_id", "bucket")
+               .groupBy("batch_id", "bucket", "line_no", *cols).agg(F.count(F.lit(1)).alias("copies")))
+    per_bucket = placed.groupBy("batch_id", "bucket").agg(F.count(F.lit(1)).alias("in_bucket"))
     before = Window.partitionBy("batch_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     bucket_start = per_bucket.withColumn(
         "bucket_start", F.coalesce(F.sum("in_bucket").over(before), F.lit(0))).drop("in_bucket")
@@ -361,8 +373,8 @@ def load_line_batches(spark: SparkSession, delivered: DataFrame, store: str,
     per_batch = pending.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(bad_row).alias("bad"))
     refs = pending.where(F.col("order_id").isNotNull()).select("batch_id", "order_id").distinct()
-    ref_counts = (refs.join(orders.withColumn("stored", F.lit(1)), "order_id", "left")
-                  .groupBy("batch_id")
+    looked_up = written(refs.join(orders.withColumn("stored", F.lit(1)), "order_id", "left"), "line-orders")
+    ref_counts = (looked_up.groupBy("batch_id")
                   .agg(F.count(F.lit(1)).alias("batch_orders"),
                        F.count("stored").alias("matched")))
     facts = [BatchFacts(r.batch_id, r.rows,
@@ -384,7 +396,7 @@ def load_line_batches(spark: SparkSession, delivered: DataFrame, store: str,
         return numbered.select(*TRANSACTIONS.fieldNames(), F.col("batch_id").alias("load_batch"))
 
     if any(f.matched < f.batch_orders for f in facts):
-        missing_orders(pending, orders).write.mode("append").parquet(f"{store}/missing_orders")
+        smallest_per_batch(looked_up.where(F.col("stored").isNull())).write.mode("append").parquet(f"{store}/missing_orders")
     _commit_groups(spark, store, "transactions", outcomes, rows_of, commits)
     return line_report(spark, store)
 
@@ -398,14 +410,19 @@ def line_report(spark: SparkSession, store: str) -> DataFrame:
 
 def missing_orders(delivered: DataFrame, stored_orders: DataFrame, k: int = 5,
                    spread: int = 64) -> DataFrame:
-    """Up to k missing order ids per line batch, smallest first.
+    """Up to k missing order ids per line batch, smallest first."""
+    missing = (delivered.where(F.col("order_id").isNotNull()).select("batch_id", "order_id").distinct()
+               .join(stored_orders.select("order_id"), "order_id", "left_anti"))
+    return smallest_per_batch(missing, k, spread)
+
+
+def smallest_per_batch(missing: DataFrame, k: int = 5, spread: int = 64) -> DataFrame:
+    """The k smallest of the distinct order ids of each batch.
 
     Candidates are first cut to k per (batch, hash slice) so that no task
     ranks all missing ids of a large batch, then to k per batch.
     """
-    missing = (delivered.where(F.col("order_id").isNotNull()).select("batch_id", "order_id").distinct()
-               .join(stored_orders.select("order_id"), "order_id", "left_anti")
-               .withColumn("slice", F.pmod(F.xxhash64("order_id"), F.lit(spread))))
+    missing = missing.withColumn("slice", F.pmod(F.xxhash64("order_id"), F.lit(spread)))
     w1 = Window.partitionBy("batch_id", "slice").orderBy("order_id")
     w2 = Window.partitionBy("batch_id").orderBy("order_id")
     return (missing.withColumn("r", F.row_number().over(w1)).where(F.col("r") <= k)

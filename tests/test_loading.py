@@ -242,3 +242,22 @@ def test_single_appends_continue_the_sequence(spark, sf001, scratch_dir):
     assert ids == list(range(1, first.count() + second.count() + 1))
     cover = batch_order_coverage(t.where("batch_id = 2"), orders).first()
     assert cover.matched_orders <= cover.batch_orders
+
+
+def test_numbering_shuffles_the_lines_once(spark):
+    """Two copies of a line and lines of another bucket get one sequence per batch."""
+    lines = spark.createDataFrame([(0, 0, "Kefir"), (0, 0, "Kefir"), (0, 5, "Muesli"), (1, 1, "Kefir")],
+                                  "batch_id int, line_no int, product string")
+    firsts = spark.createDataFrame([(0, 1), (1, 4)], "batch_id int, first_transaction_id long")
+    numbered = L.number_lines(lines, firsts.hint("broadcast"), bucket_size=4)
+    assert sorted((r.transaction_id, r.line_no) for r in numbered.collect()) == [(1, 0), (2, 0), (3, 5), (4, 1)]
+    plan = L.number_lines(lines, firsts.hint("broadcast"), bucket_size=4)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 4  # the lines once, the small counts per bucket thrice
+
+
+def test_only_repeated_keys_are_compared(spark):
+    rows = spark.createDataFrame([("A", 0), ("A", 0), ("B", 0), ("B", 2), ("C", 1), (None, 1), (None, 2)],
+                                 "order_id string, batch_id int")
+    repeats = L._repeated_keys(rows, "order_id")
+    assert sorted(tuple(r) for r in repeats.collect()) == [("A", 0, 2), ("B", 0, 1), ("B", 2, 1)]
+    assert L._shared_key_pairs(repeats, "order_id") == [(0, 2)]
