@@ -498,7 +498,7 @@ def assign_products(lines: DataFrame, catalog: DataFrame, seed: int,
             .drop("_pidx", "_psize"))
 
 
-def price_lines(lines: DataFrame, factors: DataFrame, seed: int,
+def price_lines(lines: DataFrame, factors: DataFrame | None, seed: int,
                 keys: tuple[str, ...] = ("batch_id", "line_no")) -> DataFrame:
     """Price product lines: a base price uniform in the product's range,
     rounded to cents, times the buyer country's factor, rounded again (at
@@ -506,13 +506,14 @@ def price_lines(lines: DataFrame, factors: DataFrame, seed: int,
 
     ``lines`` carries min_price, max_price and new_quantity (from
     ``assign_products``) and ``order_id``; ``factors`` maps order_id to
-    price_factor (missing means 1.0).
+    price_factor (missing means 1.0).  Without ``factors`` the lines carry
+    price_factor themselves.
     """
     u = uniform(seed, "price", *keys)
     base = round_half_up(F.col("min_price") + u * (F.col("max_price") - F.col("min_price")), 2)
     unit = F.greatest(round_half_up(base * F.coalesce(F.col("price_factor"), F.lit(1.0)), 2), F.lit(0.01))
     unit_dec = unit.cast("decimal(10,2)")
-    return (lines.join(factors, "order_id", "left")
+    return ((lines if factors is None else lines.join(factors, "order_id", "left"))
             .withColumn("unit_price", unit_dec)
             .withColumn("total_amount", (F.col("new_quantity").cast("decimal(10,0)") * F.col("unit_price"))
                         .cast("decimal(10,2)"))

@@ -125,12 +125,17 @@ def generate_lines(orders: DataFrame, catalog: DataFrame, truth: DataFrame, prof
                    seed: int) -> DataFrame:
     """Priced lines (order_id, line_no, product, quantity, prices) for every
     distinct non-NULL order id: 1 to 10 lines, weighted category, uniform
-    product, weighted quantity, price from the range and country factor."""
+    product, weighted quantity, price from the range and country factor.
+
+    The orders get their factor and are laid out in key order before they become
+    lines, so that sorting the lines by order moves none of them again."""
     ids = orders.select("order_id").where(F.col("order_id").isNotNull()).distinct()
-    stubs = X.explode_baskets(ids, seed)
-    products = X.assign_products(stubs, catalog, seed, keys=("order_id", "line_no"))
     factors = X.order_price_factors(orders, truth, profiles)
-    priced = X.price_lines(products, factors, seed, keys=("order_id", "line_no"))
+    # A fixed number, since Spark would merge partitions by the size of the orders, not of their lines.
+    parts = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    stubs = X.explode_baskets(ids.join(factors, "order_id", "left").repartitionByRange(parts, "order_id"), seed)
+    products = X.assign_products(stubs, catalog, seed, keys=("order_id", "line_no"))
+    priced = X.price_lines(products, None, seed, keys=("order_id", "line_no"))
     return priced.select("order_id", "line_no", F.col("new_product").alias("product"),
                          F.col("new_quantity").alias("quantity"), "unit_price", "total_amount")
 

@@ -12,12 +12,12 @@ How the work is split:
   share a key -- at most (batches^2)/2 rows, independent of table size.
 * The driver walks batches in order over that small table: a batch is
   accepted if it is clean and shares no key with an earlier accepted batch.
-* Accepted rows are prepared once and committed in a few groups of batches:
-  one job copies a group's rows into the table, partitioned by batch, and then
-  its outcomes are appended to a log.  Readers only see batches in the log, so
-  a stop between the data write and the log write shows nothing half-written,
-  and a rerun rewrites those batches (dynamic partition overwrite) and
-  continues after the last committed batch.
+* Accepted rows are written once: one job puts them into the table, partitioned
+  by batch, and then the outcomes are appended to a log in a few groups of
+  batches.  Readers only see batches in the log, so a stop between the data
+  write and the log write shows nothing half-written, and a rerun rewrites those
+  batches (dynamic partition overwrite) and continues after the last committed
+  batch.
 
 Store layout under ``store``::
 
@@ -194,25 +194,18 @@ def _commit(spark: SparkSession, store: str, table: str, rows: DataFrame | None,
 
 def _commit_groups(spark: SparkSession, store: str, table: str, outcomes: list[dict],
                    rows_of: Callable[[list[dict]], DataFrame], commits: int) -> None:
-    """Commit the decided batches in ``commits`` groups of consecutive batches,
-    so that a crash loses the work of one group only.
+    """Write the accepted rows, then commit the decided batches in ``commits``
+    groups of consecutive batches.
 
-    With several groups the accepted rows are prepared once, in a shared folder
-    by batch, from which each group reads only its own batches.  The delivery
-    is thus read equally often for any number of groups.
+    The rows go straight into the table, where they stay hidden until their
+    group is in the log.  They are thus moved and stored once for any number of groups.
     """
     size = max(1, -(-len(outcomes) // commits))
     accepted = [o for o in outcomes if o["accepted"]]
-    if not accepted or len(outcomes) <= size:
-        _commit(spark, store, table, _by_batch(rows_of(accepted)) if accepted else None, outcomes)
-        return
-    rows, path = rows_of(accepted), fresh_folder(spark, f"prepared-{table}")
-    _by_batch(rows).write.partitionBy("load_batch").parquet(path)
-    prepared = spark.read.schema(rows.schema).parquet(path)
+    if accepted:
+        _commit(spark, store, table, rows_of(accepted), [])
     for start in range(0, len(outcomes), size):
-        group = outcomes[start:start + size]
-        ids = [o["batch_id"] for o in group if o["accepted"]]
-        _commit(spark, store, table, prepared.where(F.col("load_batch").between(min(ids), max(ids))) if ids else None, group)
+        _commit(spark, store, table, None, outcomes[start:start + size])
 
 
 def _pending(spark: SparkSession, store: str, table: str, delivered: DataFrame,
@@ -258,8 +251,8 @@ def load_customer_batches(spark: SparkSession, delivered: DataFrame, store: str,
     outcomes = _decide(facts, shared, total)
 
     def rows_of(accepted: list[dict]) -> DataFrame:
-        return (_of_batches(pending, [o["batch_id"] for o in accepted])
-                .select(*CUSTOMERS.fieldNames(), F.col("batch_id").alias("load_batch")))
+        return _by_batch(_of_batches(pending, [o["batch_id"] for o in accepted])
+                         .select(*CUSTOMERS.fieldNames(), F.col("batch_id").alias("load_batch")))
 
     _commit_groups(spark, store, "customers", outcomes, rows_of, commits)
     return customer_report(spark, store)
@@ -306,9 +299,9 @@ def load_order_batches(spark: SparkSession, delivered: DataFrame, store: str,
     outcomes = _decide(facts, shared, total)
 
     def rows_of(accepted: list[dict]) -> DataFrame:
-        return (_of_batches(pending, [o["batch_id"] for o in accepted])
-                .select("order_id", "customer_id", "source_id",
-                        strict_iso_date("date").alias("date"), F.col("batch_id").alias("load_batch")))
+        return _by_batch(_of_batches(pending, [o["batch_id"] for o in accepted])
+                         .select("order_id", "customer_id", "source_id",
+                                 strict_iso_date("date").alias("date"), F.col("batch_id").alias("load_batch")))
 
     _commit_groups(spark, store, "orders", outcomes, rows_of, commits)
     return order_report(spark, store)
@@ -324,7 +317,7 @@ def order_report(spark: SparkSession, store: str) -> DataFrame:
 # order lines
 
 
-def number_lines(rows: DataFrame, offsets: DataFrame, bucket_size: int = 1 << 16) -> DataFrame:
+def number_lines(rows: DataFrame, offsets: DataFrame, bucket_size: int = 1 << 18) -> DataFrame:
     """Give each row ``transaction_id`` = its batch's first id plus its rank by
     line_no within the batch (copies of one line get consecutive ids).
 
@@ -332,7 +325,8 @@ def number_lines(rows: DataFrame, offsets: DataFrame, bucket_size: int = 1 << 16
     the running offsets of those counts come from a window over the small
     count table, and ranks are taken inside one bucket.  Copies of a line are
     counted once and expanded afterwards.  The rows are shuffled once, by bucket,
-    for both the counting and the ranks.
+    for both the counting and the ranks.  A bucket stays in one task, so the
+    result can be written by batch as it is, in at most one file per bucket.
     """
     cols = [c for c in rows.columns if c not in ("batch_id", "line_no")]
     placed = rows.withColumn("bucket", F.floor(F.col("line_no") / bucket_size))

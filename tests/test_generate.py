@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from basketry.plans import generate as G
 from basketry.plans import loading as L
-from basketry.sources.raw import read_lookup
+from basketry.sources.raw import read_delivered, read_lookup
 
 SEED = 11
 
@@ -115,3 +115,13 @@ def test_number_of_load_batches_is_set_by_the_caller(spark):
             assert r.line_no == sizes.get(r.batch_id, 0)
             sizes[r.batch_id] = r.line_no + 1
         assert len(sizes) == min(n, 7) and max(sizes.values()) - min(sizes.values()) <= 1
+
+
+def test_sorting_lines_by_order_does_not_move_them(spark, sf001, lookups):
+    orders, truth = read_delivered(spark, sf001, "shop_orders"), read_delivered(spark, sf001, "customer_truth")
+    lines = G.generate_lines(orders, lookups["product_catalog"], truth, lookups["country_profiles"], SEED)
+    in_order = lines.orderBy("order_id", "line_no")
+    plan = in_order._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("Generate explode")].replace("BroadcastExchange", "")
+    keys = [(r.order_id, r.line_no) for r in in_order.select("order_id", "line_no").collect()]
+    assert keys == sorted(keys) and len(keys) == len(set(keys)) > 0

@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 
 from basketry.plans import loading as L
+from basketry.sources.raw import CUSTOMERS as RAW_CUSTOMERS
 from basketry.sources.raw import read_delivered
 from tests.conftest import data_dir
 
@@ -261,3 +262,19 @@ def test_only_repeated_keys_are_compared(spark):
     repeats = L._repeated_keys(rows, "order_id")
     assert sorted(tuple(r) for r in repeats.collect()) == [("A", 0, 2), ("B", 0, 1), ("B", 2, 1)]
     assert L._shared_key_pairs(repeats, "order_id") == [(0, 2)]
+
+
+def test_accepted_rows_are_written_once(spark, scratch_dir, monkeypatch):
+    """The batches are logged in several groups, but one job moves and stores their rows."""
+    rows = spark.createDataFrame([(f"C{b}", None, "Ana", "Roe", None, None, None, 1, b) for b in range(6)], RAW_CUSTOMERS)
+    commit, calls = L._commit, []
+
+    def counted(spark, store, table, rows, outcomes):
+        calls.append((rows is not None, len(outcomes)))
+        commit(spark, store, table, rows, outcomes)
+
+    monkeypatch.setattr(L, "_commit", counted)
+    store = os.path.join(scratch_dir, "store")
+    assert [r.stored_total for r in L.load_customer_batches(spark, rows, store).collect()] == [1, 2, 3, 4, 5, 6]
+    assert [n for wrote, n in calls if wrote] == [0] and [n for wrote, n in calls if not wrote] == [2, 2, 2]
+    assert {r.customer_id for r in L.read_stored(spark, store, "customers").collect()} == {f"C{b}" for b in range(6)}
