@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from basketry.functions.ranks import rows_before, scored_by_rank
 from basketry.operators import audit, baskets, customers
 from basketry.plans import cube
+from basketry.sources.raw import COUNTRY_PROFILES, CUSTOMERS, ORDER_LINES, PRODUCT_CATALOG, SHOP_ORDERS, read_delivered
 from tests.conftest import data_dir
 from tests.helpers import assert_same_rows, duck_query
 
@@ -53,6 +55,30 @@ def test_cube_levels_add_up_and_lines_are_set_aside(spark, sf01, scratch_dir):
     assert made.set_aside.where("abs(unit_price) <= 99999999.99 and abs(total_amount) <= 99999999.99").count() == 0
 
 
+def test_cube_counts_a_line_once_when_its_copies_differ(spark, scratch_dir):
+    """The same batch and position with and without a price is set aside, and in no other place."""
+    people = spark.createDataFrame([("C1", "Italy", "n", "s", None, None, None, 1, 0)], CUSTOMERS)
+    orders = spark.createDataFrame([("1", "C1", 1, "2024-01-31", 0), ("2", "C1", 1, "2024-01-31", 0)], SHOP_ORDERS)
+    lines = spark.createDataFrame([("1", " tea", 1, 2.0, 2.0, 0, 0), ("1", " tea", 1, None, 2.0, 0, 0), ("1", "Tea", 2, 1.0, 2.0, 0, 1),
+                                   ("1", "Tea", 2, 1.0, 2.0, 0, 1), ("2", "Milk", 1, 1.0, 1.0, None, None), ("2", "Milk", 1, 1.0, 1.0, None, None)], ORDER_LINES)
+    catalog = spark.createDataFrame([("Tea", "Drinks", 1, 1.0, 2.0)], PRODUCT_CATALOG)
+    profiles = spark.createDataFrame([("Italy", "IT", "Italia", "it_IT", "39", 1.0, 1.0)], COUNTRY_PROFILES)
+    made = cube.build_sales_cube(people, orders, lines, catalog, profiles, f"{scratch_dir}/cube")
+    assert [tuple(r) for r in made.set_aside.collect()] == [("1", " tea", 1, None, 2.0, 0, 0)]
+    totals = made.summary.where("month is null and country is null").collect()
+    assert {tuple(r)[2:] for r in totals} == {(None, 2, 3, 3.0, 2), ("Drinks", 1, 2, 2.0, 1), (cube.UNKNOWN, 1, 1, 1.0, 1)}
+
+
+def test_cube_moves_neither_prices_nor_products(spark, sf001):
+    """Only what the summary adds up is shuffled to find copied lines."""
+    tables = {t: read_delivered(spark, sf001, t) for t in ("customers", "shop_orders", "order_lines", "product_catalog", "country_profiles")}
+    days = cube.order_dimensions(tables["customers"], tables["shop_orders"], tables["country_profiles"])
+    summary = cube.summarise_sales(tables["order_lines"], days, tables["product_catalog"])
+    mode = getattr(getattr(spark._jvm.org.apache.spark.sql.execution, "FormattedMode$"), "MODULE$")
+    moved = re.findall(r"Input \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\(batch_id", summary._jdf.queryExecution().explainString(mode))
+    assert len(moved) == 1 and "unit_price" not in moved[0] and "product" not in moved[0]
+
+
 def test_rare_products_form_no_pairs(spark):
     rows = [(f"o{i}", p, 1) for i in range(200) for p in ("bread", "milk")] + [("o1", "caviar", 1), ("o2", "milk", -1), ("o3", "bread", 1)]
     got = baskets.basket_affinity(spark.createDataFrame(rows, "order_id string, product string, quantity int")).collect()
