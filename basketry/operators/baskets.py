@@ -19,25 +19,31 @@ def basket_affinity(lines: DataFrame, min_support: float = 0.01) -> DataFrame:
     """Pairs of products bought in one order, with support and lift.
 
     A basket is an order with a line of positive quantity, and holds the
-    products of such lines once each.  Products in fewer than ``min_support``
-    of all baskets are removed before pairs are formed: a product that others
-    meet in a pair is then one of at most (products per basket) /
-    ``min_support``, which bounds a basket's pairs and the whole result.
+    products of such lines once each.  Products on fewer lines than
+    ``min_support`` of all baskets can't be in that many baskets, so they are
+    removed before baskets are gathered.  At most (lines per basket) /
+    ``min_support`` products are left, however many baskets there are: few
+    enough to broadcast, and they bound a basket's pairs and the whole result.
+    Until then they are told by their place in name order, which takes less
+    memory than names.
     """
-    held = lines.where("quantity > 0").select("order_id", "product").distinct()
-    baskets = held.select(F.count_distinct("order_id")).scalar()
-    frequent = (held.where("product is not null").groupBy("product").agg(F.count(F.lit(1)).alias("n"))
-                .where(F.col("n") / baskets >= min_support))
-    together = (held.join(frequent.select("product"), "product")
-                .groupBy("order_id").agg(F.array_sort(F.collect_list("product")).alias("products")))
-    partners = F.transform("products", lambda a, i: F.transform(
-        F.slice("products", i + 2, F.size("products")), lambda b: F.struct(a.alias("product_a"), b.alias("product_b"))))
-    pairs = (together.where(F.size("products") > 1).select(F.inline(F.flatten(partners)))
-             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("baskets")))
-    a = frequent.select(F.col("product").alias("product_a"), F.col("n").alias("n_a"))
-    b = frequent.select(F.col("product").alias("product_b"), F.col("n").alias("n_b"))
+    sold = lines.where("quantity > 0").select("order_id", "product")
+    baskets = sold.select(F.count_distinct("order_id")).scalar()
+    common = (sold.where("product is not null").groupBy("product").agg(F.count(F.lit(1)).alias("lines"))
+              .where(F.col("lines") / baskets >= min_support)
+              .select("product", F.row_number().over(Window.orderBy("product")).alias("place")))
+    together = (sold.join(F.broadcast(common), "product")
+                .groupBy("order_id").agg(F.array_sort(F.collect_set("place")).alias("places")))
+    frequent = (together.select(F.explode("places").alias("place")).groupBy("place").agg(F.count(F.lit(1)).alias("n"))
+                .where(F.col("n") / baskets >= min_support).join(common, "place"))
+    partners = F.transform("places", lambda a, i: F.transform(
+        F.slice("places", i + 2, F.size("places")), lambda b: F.struct(a.alias("a"), b.alias("b"))))
+    pairs = (together.where(F.size("places") > 1).select(F.inline(F.flatten(partners)))
+             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("baskets")))
+    a = frequent.select(F.col("place").alias("a"), F.col("product").alias("product_a"), F.col("n").alias("n_a"))
+    b = frequent.select(F.col("place").alias("b"), F.col("product").alias("product_b"), F.col("n").alias("n_b"))
     support = F.col("baskets") / baskets
-    return pairs.join(a, "product_a").join(b, "product_b").select(
+    return pairs.join(a, "a").join(b, "b").select(
         "product_a", "product_b", "baskets", support.alias("support"),
         (support / (F.col("n_a") / baskets * (F.col("n_b") / baskets))).alias("lift"))
 
@@ -66,9 +72,10 @@ MATRIX_PRODUCTS = 2000
 def _best_by_matrix(bought: DataFrame, pairs: list, names: list[str], k: int) -> DataFrame:
     """The ``k`` best candidates of each customer, scored a block of customers at a time.
 
-    A block's purchases, as rows of zeros and ones, times the matrix of lifts
-    give all its scores.  Scores are rounded as ``round_half_up`` does: to
-    nine decimals, then half up to six.
+    ``bought`` has products as places in ``names``.  A block's purchases, as
+    rows of zeros and ones, times the matrix of lifts give all its scores.
+    Scores are rounded as ``round_half_up`` does: to nine decimals, then half
+    up to six.
     """
     place = {name: i for i, name in enumerate(names)}
     lifts = np.zeros((len(names), len(names)))
@@ -81,11 +88,8 @@ def _best_by_matrix(bought: DataFrame, pairs: list, names: list[str], k: int) ->
             for start in range(0, whole.num_rows, 1000):
                 batch = whole.slice(start, 1000)
                 products = batch.column("products")
-                at = pc.index_in(products.flatten(), value_set=known)
-                row = pc.list_parent_indices(products).to_numpy()
                 held = np.zeros((batch.num_rows, len(names)))
-                found = at.is_valid().to_numpy(zero_copy_only=False)
-                held[row[found], at.drop_null().to_numpy()] = 1
+                held[pc.list_parent_indices(products).to_numpy(), products.flatten().to_numpy()] = 1
                 scores = held @ lifts
                 micros = (np.floor(scores * 1e9 + 0.5).astype(np.int64) + 500) // 1000
                 # One number orders by score, then by name; -1 is no candidate.
@@ -119,17 +123,23 @@ def recommend_products(orders: DataFrame, lines: DataFrame, k: int = 5, min_supp
 
     A candidate's score is the sum of its lift with the customer's products,
     over the pairs of ``basket_affinity``; ties go to the smaller name.
-    Customers are grouped once, with their distinct products.  Pairs are
-    usually few, as ``min_support`` bounds them, and then go to every task.
+    Customers are grouped once, with their distinct products, of which only
+    those in a pair matter.  Pairs are usually few, as ``min_support`` bounds
+    them, and then go to every task; products are then told by number, which
+    takes less memory than names.
     """
     pairs = written(basket_affinity(lines, min_support).select("product_a", "product_b", "lift"), "product-pairs")
     products = pairs.select(F.col("product_a").alias("product")).union(pairs.select("product_b")).distinct()
     names = sorted(r.product for r in products.limit(MATRIX_PRODUCTS + 1).collect())
-    bought = (lines.where("quantity > 0 and product is not null").select("order_id", "product").distinct()
-              .join(orders.select("order_id", "customer_id").distinct(), "order_id")
-              .groupBy("customer_id").agg(F.collect_set("product").alias("products")))
+    sold = lines.where("quantity > 0").select("order_id", "product")
+    buyers = orders.select("order_id", "customer_id").distinct()
     if len(names) > MATRIX_PRODUCTS:
+        bought = (sold.join(products, "product", "left_semi").join(buyers, "order_id")
+                  .groupBy("customer_id").agg(F.collect_set("product").alias("products")))
         return _best_by_join(bought, pairs, k)
+    places = lines.sparkSession.createDataFrame(list(enumerate(names)), "place int, product string")
+    bought = (sold.join(F.broadcast(places), "product").select("order_id", "place").join(buyers, "order_id")
+              .groupBy("customer_id").agg(F.collect_set("place").alias("products")))
     return _best_by_matrix(bought, pairs.collect(), names, k)
 
 

@@ -85,6 +85,16 @@ def test_rare_products_form_no_pairs(spark):
     assert [tuple(r) for r in got] == [("bread", "milk", 200, 1.0, 1.0)]
 
 
+def test_repeated_lines_make_no_product_frequent(spark):
+    """Salt is on as many lines as bread, but in one basket; lines without a product still count their basket."""
+    rows = ([(f"o{i}", p, 1) for i in range(10) for p in ("bread", "milk")] + [("o0", "salt", 1)] * 10 + [("o1", "milk", 2)]
+            + [("o10", None, 1), ("o11", "milk", None)])
+    found = baskets.basket_affinity(spark.createDataFrame(rows, "order_id string, product string, quantity int"), 0.5)
+    assert [tuple(r)[:4] for r in found.collect()] == [("bread", "milk", 10, 10 / 11)]
+    # Tasks gather one set per order, not every pair of order and product.
+    assert not re.search(r"keys=\[order_id#\d+, product", found._jdf.queryExecution().executedPlan().toString())
+
+
 def test_empty_tables(spark):
     orders = spark.createDataFrame([], "order_id string, customer_id string, source_id int, date string, batch_id int")
     lines = spark.createDataFrame([], "order_id string, product string, quantity int, unit_price double, total_amount double, batch_id int, line_no int")
